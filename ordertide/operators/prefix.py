@@ -33,11 +33,18 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 21
 MAX_BUCKETS = 1 << 18
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
-_COMBINE = {
-    "sum": lambda offset, part: F.coalesce(offset, F.lit(0)) + part,
-    "max": lambda offset, part: F.greatest(offset, part),
-    "min": lambda offset, part: F.least(offset, part),
-}
+
+
+def _combine(agg: str, offset: Column, part: Column) -> Column:
+    """Merge the aggregate of earlier buckets with the one inside the bucket.
+    Nulls mean "no value yet", so an all-null prefix stays null."""
+    if agg == "sum":
+        return F.when(offset.isNull() & part.isNull(), F.lit(None)).otherwise(
+            F.coalesce(offset, F.lit(0)) + F.coalesce(part, F.lit(0))
+        )
+    if agg == "max":
+        return F.greatest(offset, part)
+    return F.least(offset, part)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -51,8 +58,8 @@ def with_order_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bucket_col: str = "_bucket",
 ) -> DataFrame:
-    """Add a bucket id: contiguous ranges of ``order`` holding about
-    ``rows_per_bucket`` rows each when the column is evenly spread."""
+    """Add a bucket id: contiguous ranges of the numeric column ``order``
+    holding about ``rows_per_bucket`` rows each when it is evenly spread."""
     stats = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
     )
@@ -62,65 +69,79 @@ def with_order_buckets(
     buckets = F.least(
         F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS)
     )
-    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / buckets), F.lit(1))
-    return df.withColumn(bucket_col, F.floor((F.col(order) - lo) / width).cast("long"))
+    width = (hi - lo) / buckets
+    idx = F.when(width > 0, F.floor((F.col(order) - lo) / width)).otherwise(F.lit(0))
+    return df.withColumn(bucket_col, F.least(idx, buckets - 1).cast("long"))
 
 
-def prefix_aggregate(
+def running(
     df: DataFrame,
-    value: str | Column,
-    order: str,
-    out: str,
+    values: dict[str, str | Column],
+    order: str | Sequence[str],
     keys: Sequence[str] = (),
     agg: str = "sum",
     inclusive: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add ``out``: the running ``agg`` of ``value`` over rows of the same
-    ``keys`` whose ``order`` is smaller (and, if ``inclusive``, the row itself).
+    """Add one running ``agg`` column per entry of ``values`` (output name to
+    value): the aggregate over rows of the same ``keys`` that come earlier in
+    ``order`` (and, if ``inclusive``, the row itself).
 
-    ``order`` must be unique within ``keys``.  For ``sum`` an empty prefix is 0
-    when ``inclusive`` is false; for ``max``/``min`` it is null.
-    """
+    ``order`` is a column or a list of columns giving a total order within
+    ``keys``; the first must be numeric and is used to cut buckets.  Nulls are
+    skipped, so a prefix with no value is null."""
     keys = list(keys)
-    v = F.col(value) if isinstance(value, str) else value
+    orders = [order] if isinstance(order, str) else list(order)
     fn = _AGGS[agg]
-    b = with_order_buckets(df.withColumn("_v", v), order, rows_per_bucket)
+    tmp = {out: f"_v{i}" for i, out in enumerate(values)}
+    b = df
+    for out, v in values.items():
+        b = b.withColumn(tmp[out], F.col(v) if isinstance(v, str) else v)
+    b = with_order_buckets(b, orders[0], rows_per_bucket)
 
     frame_end = Window.currentRow if inclusive else -1
     w = (
         Window.partitionBy(*keys, "_bucket")
-        .orderBy(order)
+        .orderBy(*orders)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    within = b.withColumn("_part", fn("_v").over(w))
+    within = b.select("*", *[fn(t).over(w).alias(f"_p{t}") for t in tmp.values()])
 
-    totals = b.groupBy(*keys, "_bucket").agg(fn("_v").alias("_total"))
-    ow = (
-        Window.partitionBy(*keys)
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*keys, "_bucket").agg(*[fn(t).alias(f"_t{t}") for t in tmp.values()])
+    ow = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_bucket", *[fn(f"_t{t}").over(ow).alias(f"_o{t}") for t in tmp.values()]
     )
-    offsets = totals.select(*keys, "_bucket", fn("_total").over(ow).alias("_offset"))
     if not keys:
+        # One row per bucket, and there are at most MAX_BUCKETS buckets.
         offsets = F.broadcast(offsets)
     joined = within.join(offsets, _null_safe_on(within, offsets, [*keys, "_bucket"]), "left")
-    combined = _COMBINE[agg](offsets["_offset"], within["_part"])
-    if agg == "sum" and not inclusive:
-        combined = F.coalesce(offsets["_offset"], F.lit(0)) + F.coalesce(within["_part"], F.lit(0))
     return joined.select(
-        *[within[c] for c in df.columns], combined.alias(out)
+        *[within[c] for c in df.columns],
+        *[_combine(agg, offsets[f"_o{t}"], within[f"_p{t}"]).alias(out) for out, t in tmp.items()],
     )
 
 
+def prefix_aggregate(
+    df: DataFrame,
+    value: str | Column,
+    order: str | Sequence[str],
+    out: str,
+    keys: Sequence[str] = (),
+    agg: str = "sum",
+    inclusive: bool = True,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out``: the running ``agg`` of ``value`` (see :func:`running`)."""
+    return running(df, {out: value}, order, keys, agg, inclusive, rows_per_bucket)
+
+
 def arrival_number(
     df: DataFrame,
-    order: str,
+    order: str | Sequence[str],
     out: str,
     keys: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Number rows 1, 2, ... within ``keys`` in ``order`` (a skew-proof row_number)."""
-    return prefix_aggregate(
-        df, F.lit(1).cast("long"), order, out, keys, "sum", True, rows_per_bucket
-    )
+    return running(df, {out: F.lit(1).cast("long")}, order, keys, "sum", True, rows_per_bucket)
