@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.copies import drop_copies
 from ordertide.functions.times import format_local_seconds, local_day, local_day_end_seconds
 
 # Prices are whole cents; summing them as decimals keeps totals exact and
@@ -19,7 +20,7 @@ MONEY = "decimal(12,2)"
 
 def unique_sales(sales: DataFrame) -> DataFrame:
     """One row per sale: redelivered copies share ``seq`` and are identical."""
-    return sales.select("seq", "category", "price", "sold_at").dropDuplicates(["seq"])
+    return drop_copies(sales.select("seq", "category", "price", "sold_at"))
 
 
 def category_day_totals(sales: DataFrame) -> DataFrame:
@@ -85,47 +86,40 @@ def per_second_board(sales: DataFrame) -> DataFrame:
     the first second after the latest sale seen), one row per second with the
     day-to-date total of sales strictly before that second.
 
-    Work grows with the number of (category, day, second) cells, never with a
-    single group's rows: sales are first summed per second, the seconds of a
-    day are generated per (category, day), and the running total is a window
-    over at most 86,400 rows per (category, day).
+    Only the per-second sale sums are shuffled and ordered: each second with
+    sales carries its running total forward to the next second with sales, and
+    the seconds in between are generated in place as the last step, so the
+    (often much larger) board itself is never sorted or shuffled.
     """
     s = unique_sales(sales).select(
         "category",
         local_day("sold_at").alias("day"),
-        # A sale counts at the first tick strictly after it.
+        # A sale counts from the first tick strictly after it.
         (F.floor(F.unix_micros("sold_at") / 1_000_000) + 1).alias("tick"),
         F.col("price").cast(MONEY).alias("price"),
     )
     per_tick = s.groupBy("category", "day", "tick").agg(F.sum("price").alias("amount"))
-    last_tick = per_tick.agg(F.max("tick")).scalar()
-    spans = (
-        per_tick.groupBy("category", "day")
-        .agg(F.min("tick").alias("first_tick"))
-        .select(
-            "category",
-            "day",
-            "first_tick",
-            F.least(local_day_end_seconds("day") - 1, last_tick).alias("last_tick"),
-        )
-        .where(F.col("first_tick") <= F.col("last_tick"))
-    )
-    ticks = spans.select(
+    last_seen = per_tick.agg(F.max("tick")).scalar()
+    by_day = Window.partitionBy("category", "day").orderBy("tick")
+    steps = per_tick.select(
         "category",
-        "day",
-        F.explode(F.sequence("first_tick", "last_tick")).alias("tick"),
-        F.lit(None).cast(per_tick.schema["amount"].dataType).alias("amount"),
-        F.lit(1).alias("is_tick"),
+        "tick",
+        F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+        F.lead("tick").over(by_day).alias("next_tick"),
+        F.least(local_day_end_seconds("day") - 1, last_seen).alias("last_tick"),
+    )
+    upto = F.least(F.coalesce(F.col("next_tick") - 1, F.col("last_tick")), F.col("last_tick"))
+    # The steps are few and small, so adaptive execution would pack them into
+    # one partition; each step expands to up to a day of rows, so spread them
+    # over every core before expanding.
+    spread = steps.where(F.col("tick") <= upto).repartition(
+        sales.sparkSession.sparkContext.defaultParallelism
     )
-    events = per_tick.select("category", "day", "tick", "amount", F.lit(0).alias("is_tick"))
-    w = (
-        Window.partitionBy("category", "day")
-        .orderBy("tick", "is_tick")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    board = spread.select(
+        "category", "running", F.explode(F.sequence("tick", upto)).alias("t")
     )
-    board = ticks.unionByName(events).withColumn("running", F.sum("amount").over(w))
-    return board.where(F.col("is_tick") == 1).select(
+    return board.select(
         "category",
         F.col("running").cast("double").alias("total_price"),
-        format_local_seconds("tick").alias("date_time"),
+        format_local_seconds("t").alias("date_time"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.times import utc_day_end_millis, utc_day_of_millis
 from ordertide.operators import windows as win
 from ordertide.operators.changelog import sum_changelog
+from ordertide.operators.copies import drop_copies
 from ordertide.operators.prefix import prefix_aggregate
 from ordertide.operators.search import insertion_rank, position_lookup
 from ordertide.sources import text_lines as tl
@@ -112,7 +113,7 @@ MESSAGES_PER_FIRING = 4
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_messages").select("seq", "daily", "message", "ts_ms").dropDuplicates(["seq"])
+    return drop_copies(read_table(spark, data_dir, "daily_messages").select("seq", "daily", "message", "ts_ms"))
 
 
 def _daily_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +196,7 @@ def filter_union(orders: DataFrame) -> DataFrame:
 def product_order_filter_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered stream A and B product orders combined."""
     orders = read_table(spark, data_dir, "product_orders").select("seq", "stream", "user_id", "product", "amount")
-    return filter_union(orders.dropDuplicates(["seq"]))
+    return filter_union(drop_copies(orders))
 
 
 # ---------------------------------------------------------------- release checks
@@ -211,7 +212,7 @@ def release_first_bad_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sales = read_table(spark, data_dir, "category_sales").select("seq", "price").dropDuplicates(["seq"])
+    sales = drop_copies(read_table(spark, data_dir, "category_sales").select("seq", "price"))
     bands = read_table(spark, data_dir, "price_bands").select("floor_price")
     return sales, bands
 

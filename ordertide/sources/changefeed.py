@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.times import parse_order_time
+from ordertide.operators.copies import drop_copies
 
 # Fields of a shop order row (the general_order table), in table order.
 ORDER_FIELDS = [
@@ -43,9 +44,8 @@ CHANGE_TYPES = ("read", "insert", "update")
 
 def unique_changes(raw: DataFrame) -> DataFrame:
     """One row per log position.  Copies of a record share ``seq`` and are
-    identical, so any one of them stands for the record; the de-duplication is
-    a hash aggregate that collapses copies on the map side first."""
-    return raw.dropDuplicates(["seq"])
+    identical, so any one of them stands for the record."""
+    return drop_copies(raw)
 
 
 def topic_database(topic="topic") -> Column:
