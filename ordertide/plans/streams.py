@@ -269,6 +269,8 @@ SELECT seq, CASE WHEN ok THEN f1 END AS sensor_id, CASE WHEN ok THEN CAST(f2 AS
        NOT ok AS rejected FROM q
 """
 
+SENSOR_LINE_REJECTS_SQL = _SENSOR_CTE_SQL + "SELECT seq, line FROM q WHERE NOT ok"
+
 SENSOR_TUMBLING_TOTALS_SQL = _SENSOR_CTE_SQL + """
 SELECT sensor_id, make_timestamp(k * 5000000) AS window_start, make_timestamp((k + 1) * 5000000) AS window_end,
        CAST(SUM(count) AS BIGINT) AS total_count

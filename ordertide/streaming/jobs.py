@@ -20,6 +20,7 @@ from ordertide.streaming import io, state
 # How far behind the newest sale a redelivered copy may still arrive and be
 # recognised as a copy.
 SALE_COPY_HORIZON = "10 minutes"
+CHANGE_COPY_HORIZON = "10 minutes"
 MONEY = "decimal(12,2)"
 
 
@@ -143,3 +144,111 @@ def timed_order_window_stats_stream(spark: SparkSession, data_dir: str, trigger:
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return spark.read.schema(ORDER_WINDOW_SCHEMA).parquet(f"{folder}/table")
+
+
+# ---------------------------------------------------------------- order state
+
+
+def order_state_batch(changes: DataFrame) -> DataFrame:
+    """The last change of each order within one micro-batch, as a row of the
+    order table plus ``live`` (false once the order is deleted)."""
+    from ordertide.sources import changefeed as cf
+
+    ch = cf.with_order_images(
+        changes.withColumn("database", cf.topic_database()).withColumn("table_name", cf.topic_table())
+    ).where(F.col("type").isin(*cf.CHANGE_TYPES, "delete"))
+    keyed = ch.select(
+        F.when(F.col("type") == "delete", F.col("before.order_id")).otherwise(F.col("after.order_id")).alias("order_id"),
+        F.struct("seq", "type", "after").alias("change"),
+        "seq",
+    ).where(F.col("order_id").isNotNull())
+    last = keyed.groupBy("order_id").agg(F.max_by("change", "seq").alias("last"))
+    typed = last.select(
+        "order_id",
+        *cf.typed_order("last.after", [f for f in cf.ORDER_FIELDS if f != "order_id"]),
+        F.col("last.seq").alias("last_seq"),
+        (F.col("last.type") != "delete").alias("live"),
+    )
+    return typed
+
+
+def order_state_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The current order table kept by a stream: each micro-batch upserts the
+    orders it changed and withdraws deleted ones."""
+    from ordertide.sources import changefeed as cf
+
+    folder = run_folder(spark, "order_state_stream")
+    raw = io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger)
+    live = raw.where(F.col("value").isNotNull()).where(
+        F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
+    )
+    live = live.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    table = f"{folder}/table"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        order_state_batch(batch.distinct()).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = live.writeStream.foreachBatch(upsert)
+    io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
+    state = io.read_latest(spark, table, ["order_id"], live="live")
+    return state.select(*cf.ORDER_FIELDS, "last_seq")
+
+
+# ---------------------------------------------------------------- running revenue
+
+
+def running_revenue_writer(folder: str):
+    """``foreachBatch`` function emitting one running revenue total per order
+    change.  The running total inside a micro-batch is the distributed prefix
+    sum; the total carried over from earlier batches is one number per batch,
+    stored beside the output, so a retried batch recomputes the same rows."""
+    from ordertide.operators.prefix import prefix_aggregate
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carry_dir = f"{folder}/carry"
+        try:
+            carried = (
+                spark.read.parquet(carry_dir).where(F.col("batch") < batch_id)
+                .agg(F.max_by("total", "batch")).first()[0]
+            )
+        except Exception:  # no earlier batch has written a carry yet
+            carried = None
+        offset = F.lit(carried if carried is not None else 0).cast("decimal(38,2)")
+        amounts = batch.select("seq", F.coalesce(F.col("after.charge"), F.lit(0)).alias("charge"))
+        run = prefix_aggregate(amounts, "charge", "seq", "running").select(
+            "seq", (F.col("running") + offset).cast("decimal(38,2)").alias("running_revenue")
+        )
+        run.write.mode("overwrite").parquet(f"{folder}/table/batch={batch_id}")
+        total = spark.read.parquet(f"{folder}/table/batch={batch_id}").agg(F.max_by("running_revenue", "seq")).first()[0]
+        if total is None:
+            total = carried if carried is not None else 0
+        spark.createDataFrame([(total,)], "total decimal(38,2)").write.mode("overwrite").parquet(
+            f"{carry_dir}/batch={batch_id}"
+        )
+
+    return write
+
+
+def running_revenue_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Running order revenue as a stream: after every non-delete order change,
+    the total of charge so far, continued across micro-batches and restarts."""
+    from ordertide.sources import changefeed as cf
+
+    folder = run_folder(spark, "running_revenue_stream")
+    raw = io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger)
+    ch = raw.where(F.col("value").isNotNull()).where(
+        F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
+    )
+    unique = ch.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    kept = cf.with_order_images(unique).where(F.col("type").isin(*cf.CHANGE_TYPES))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        running_revenue_writer(folder)(batch.distinct(), batch_id)
+
+    io.run_until_caught_up(kept.writeStream.foreachBatch(write), f"{folder}/checkpoint", trigger=trigger)
+    return spark.read.parquet(f"{folder}/table").select("seq", "running_revenue")

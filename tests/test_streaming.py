@@ -123,3 +123,14 @@ def test_stream_totals_match_sql(spark, odd_dir, duck_odd):
     from ordertide.plans import sales
 
     assert_matches(sj.category_day_totals_stream(spark, odd_dir), duck_odd, sales.CATEGORY_DAY_TOTALS_SQL)
+
+
+def test_order_streams_across_micro_batches(spark, odd_dir):
+    from ordertide.plans import changes
+
+    landing = tempfile.mkdtemp(prefix="stream-test-")
+    _chunks(f"{odd_dir}/order_changes.parquet", landing, 4, "order_changes")
+    revenue = _rows(sj.running_revenue_stream(spark, landing, max_files_per_trigger=1))
+    assert revenue == _rows(changes.order_topic_running_revenue(spark, odd_dir))
+    state = _rows(sj.order_state_stream(spark, landing, max_files_per_trigger=1))
+    assert state == _rows(changes.order_current_state_upsert(spark, odd_dir))

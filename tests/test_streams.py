@@ -12,6 +12,7 @@ from tests.oracle import assert_matches
 
 SQL_CASES = [
     ("sensor_line_parse", jobs.SENSOR_LINE_PARSE_SQL),
+    ("sensor_line_rejects", jobs.SENSOR_LINE_REJECTS_SQL),
     ("sensor_tumbling_totals", jobs.SENSOR_TUMBLING_TOTALS_SQL),
     ("sensor_sliding_time_totals", jobs.SENSOR_SLIDING_TIME_TOTALS_SQL),
     ("sensor_count_window_totals", jobs.SENSOR_COUNT_WINDOW_TOTALS_SQL),
