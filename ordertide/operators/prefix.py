@@ -59,19 +59,23 @@ def with_order_buckets(
     bucket_col: str = "_bucket",
 ) -> DataFrame:
     """Add a bucket id: contiguous ranges of the numeric column ``order``
-    holding about ``rows_per_bucket`` rows each when it is evenly spread."""
-    stats = df.agg(
-        F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
-    buckets = F.least(
-        F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS)
-    )
-    width = (hi - lo) / buckets
-    idx = F.when(width > 0, F.floor((F.col(order) - lo) / width)).otherwise(F.lit(0))
-    return df.withColumn(bucket_col, F.least(idx, buckets - 1).cast("long"))
+    holding about ``rows_per_bucket`` rows each when it is evenly spread.
+
+    The bounds are one scalar subquery (a struct of lowest value, bucket width
+    and bucket count), so they are computed once per query."""
+    n = F.count(F.lit(1))
+    buckets = F.least(F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS))
+    lo, hi = F.min(order), F.max(order)
+    bounds = df.agg(
+        F.struct(
+            lo.cast("double").alias("lo"),
+            ((hi - lo) / buckets).cast("double").alias("width"),
+            buckets.cast("long").alias("buckets"),
+        ).alias("b")
+    ).scalar()
+    width = bounds.getField("width")
+    idx = F.when(width > 0, F.floor((F.col(order) - bounds.getField("lo")) / width)).otherwise(F.lit(0))
+    return df.withColumn(bucket_col, F.least(idx, bounds.getField("buckets") - 1).cast("long"))
 
 
 def running(

@@ -16,6 +16,7 @@ caller's choice (raw JSON text for any table, typed fields for orders).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,12 @@ def live_changes(raw: DataFrame, tables: Iterable[str] | None = None) -> DataFra
     df = df.withColumn("database", topic_database()).withColumn("table_name", topic_table())
     if tables is not None:
         names = list(tables)
-        df = df.where(F.concat_ws(".", "database", "table_name").isin(names))
+        if not names:
+            return df.where(F.lit(False))
+        # Implied by the exact test below, but simple enough for the Parquet
+        # reader to skip row groups of other topics.
+        hint = reduce(lambda a, b: a | b, [F.col("topic").contains(f".{n}") for n in names])
+        df = df.where(hint & F.concat_ws(".", "database", "table_name").isin(names))
     return df
 
 
