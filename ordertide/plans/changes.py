@@ -126,28 +126,47 @@ def cdc_envelope_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.select("seq", cf.flatten_envelope(cf.envelope_json()).alias("flattened"))
 
 
-def current_orders(raw: DataFrame) -> DataFrame:
-    """Apply every order change in ``seq`` order to a table keyed by order id:
-    read, insert and update set the row to the after image, delete removes it.
+def _last_change_per_order(keyed: DataFrame) -> DataFrame:
+    """From rows ``(oid, seq, type, after)``, the live orders after applying them
+    in ``seq`` order: the last change of each order decides its state, so this
+    is one ``max_by`` aggregate per order id (partially aggregated before the
+    shuffle) instead of a replay."""
+    change = F.struct("seq", "type", "after").alias("change")
+    last = keyed.where(F.col("oid").isNotNull()).groupBy("oid").agg(F.max_by(change, "seq").alias("last"))
+    live = last.where(F.col("last.type") != "delete").select(
+        F.col("last.after").alias("after"), F.col("last.seq").alias("last_seq")
+    )
+    return live.select(*cf.typed_order("after"), "last_seq")
 
-    The last change of each order decides its state, so this is one
-    ``max_by`` aggregate per order id (partially aggregated before the shuffle)
-    instead of a replay."""
+
+def _keyed_order_changes(raw: DataFrame) -> DataFrame:
     ch = cf.with_order_images(cf.live_changes(raw, [cf.ORDER_TABLE])).where(
         F.col("type").isin(*cf.CHANGE_TYPES, "delete")
     )
-    keyed = ch.select(
-        F.when(F.col("type") == "delete", F.col("before.order_id"))
-        .otherwise(F.col("after.order_id"))
-        .alias("oid"),
-        F.struct("seq", "type", "after").alias("change"),
-        "seq",
-    ).where(F.col("oid").isNotNull())
-    last = keyed.groupBy("oid").agg(F.max_by("change", "seq").alias("last"))
-    live = last.where(F.col("last.type") != "delete").select(
-        F.col("last.after").alias("after"), F.col("last.seq").alias("last_seq")
+    oid = F.when(F.col("type") == "delete", F.col("before.order_id")).otherwise(F.col("after.order_id"))
+    return ch.select(oid.alias("oid"), "seq", "type", "after")
+
+
+def current_orders(raw: DataFrame) -> DataFrame:
+    """Apply every order change in ``seq`` order to a table keyed by order id:
+    read, insert and update set the row to the after image, delete removes it."""
+    return _last_change_per_order(_keyed_order_changes(raw))
+
+
+def orders_after_cutover(snapshot: DataFrame, raw: DataFrame, cutover_seq: int) -> DataFrame:
+    """Hand over from a snapshot to the change log: ``snapshot`` holds the order
+    table's rows as of log position ``cutover_seq`` (columns named like the
+    order fields, as text or numbers); changes at or before the cut-over are
+    already in it and are ignored, later ones are applied in ``seq`` order."""
+    fields = [F.col(f).cast("decimal(10,2)" if f == "charge" else "string").alias(f) for f in cf.ORDER_FIELDS]
+    snap = snapshot.select(
+        F.col("order_id").cast("string").alias("oid"),
+        F.lit(cutover_seq).cast("long").alias("seq"),
+        F.lit("read").alias("type"),
+        F.struct(*fields).alias("after"),
     )
-    return live.select(*cf.typed_order("after"), "last_seq")
+    later = _keyed_order_changes(raw).where(F.col("seq") > cutover_seq)
+    return _last_change_per_order(snap.unionByName(later))
 
 
 def order_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

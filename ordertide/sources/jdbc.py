@@ -42,3 +42,28 @@ def idempotent_batch_writer(
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     return write
+
+
+def read_snapshot(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """A table's current rows, read in ``partitions`` parallel range queries on
+    ``partition_column`` when given (the snapshot phase of change capture)."""
+    if partition_column is None:
+        return spark.read.jdbc(url=url, table=table, properties=properties)
+    return spark.read.jdbc(
+        url=url,
+        table=table,
+        column=partition_column,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=partitions,
+        properties=properties,
+    )

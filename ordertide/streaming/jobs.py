@@ -252,3 +252,34 @@ def running_revenue_stream(
 
     io.run_until_caught_up(kept.writeStream.foreachBatch(write), f"{folder}/checkpoint", trigger=trigger)
     return spark.read.parquet(f"{folder}/table").select("seq", "running_revenue")
+
+
+# ---------------------------------------------------------------- retract changelog stream
+
+CHANGELOG_STATE_SCHEMA = "total long, seen long"
+
+
+def sum_changelog_stream(rows: DataFrame, key: str, value: str, threshold: int, exact: bool, out: str) -> DataFrame:
+    """Retract changelog of ``SELECT key, SUM(value) ... HAVING`` as an append
+    stream: per key the state is its running sum, and each changing row emits
+    the withdrawal of the old qualifying row and the addition of the new one."""
+    schema = f"change_seq bigint, is_add boolean, {key} {rows.schema[key].dataType.simpleString()}, {out} bigint"
+    src = rows.select(F.col(key), "seq", F.col(value).cast("long").alias("value"))
+    return src.groupBy(key).applyInPandasWithState(
+        state.sum_changes(threshold, exact, key, out), schema, CHANGELOG_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+CHANGELOG_SCHEMA = "change_seq bigint, is_add boolean, word string, frequency bigint"
+
+
+def word_frequency_over3_changelog_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The words-over-3 retract changelog produced by a stream with keyed state."""
+    folder = run_folder(spark, "word_frequency_over3_changelog_stream")
+    words = io.table_stream(spark, data_dir, "word_counts", max_files_per_trigger)
+    stream = sum_changelog_stream(words, "word", "frequency", 3, False, "frequency")
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
+    io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{folder}/table")

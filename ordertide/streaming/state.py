@@ -54,4 +54,35 @@ def daily_firings(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 
+def sum_changes(threshold: int, exact: bool, key_name: str, out_name: str):
+    """State function of a retract changelog of ``SUM(value) HAVING``: with
+    ``exact`` the sum must equal ``threshold``, otherwise exceed it.  State per
+    key: (sum so far or null, number of non-null values)."""
+
+    def qualifies(v):
+        return v is not None and (v == threshold if exact else v > threshold)
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total, seen = state.get if state.exists else (None, 0)
+        total = None if seen == 0 else total
+        rows = pd.concat(list(chunks)).sort_values("seq")
+        out = []
+        for seq, v in zip(rows["seq"].tolist(), rows["value"].tolist()):
+            if v is None or pd.isna(v):
+                continue
+            before = total
+            total = int(v) if before is None else before + int(v)
+            seen += 1
+            if before == total:
+                continue
+            if qualifies(before):
+                out.append((seq, False, key[0], before))
+            if qualifies(total):
+                out.append((seq, True, key[0], total))
+        state.update((total if total is not None else 0, seen))
+        yield pd.DataFrame(out, columns=["change_seq", "is_add", key_name, out_name])
+
+    return fn
+
+
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["sensor_runs"]))

@@ -134,3 +134,10 @@ def test_order_streams_across_micro_batches(spark, odd_dir):
     assert revenue == _rows(changes.order_topic_running_revenue(spark, odd_dir))
     state = _rows(sj.order_state_stream(spark, landing, max_files_per_trigger=1))
     assert state == _rows(changes.order_current_state_upsert(spark, odd_dir))
+
+
+def test_changelog_stream_equals_batch(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="stream-test-")
+    _chunks(f"{odd_dir}/word_counts.parquet", landing, 3, "word_counts")
+    got = _rows(sj.word_frequency_over3_changelog_stream(spark, landing, max_files_per_trigger=1))
+    assert got == _rows(batch.word_frequency_over3_changelog(spark, odd_dir))
