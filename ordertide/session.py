@@ -38,6 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
+    if not folder:
+        # The session's root for stream checkpoints is shared storage as well.
+        folder = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
