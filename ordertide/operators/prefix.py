@@ -24,7 +24,6 @@ broadcasts it only when the runtime size is below the broadcast threshold.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,11 +46,6 @@ def _combine(agg: str, offset: Column, part: Column) -> Column:
     return F.least(offset, part)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def with_order_buckets(
     df: DataFrame,
     order: str,
@@ -78,6 +72,38 @@ def with_order_buckets(
     return df.withColumn(bucket_col, F.least(idx, bounds.getField("buckets") - 1).cast("long"))
 
 
+def _blank(type_name: str) -> Column:
+    """A fixed value of the given type, standing in for null in a key."""
+    if type_name == "string":
+        return F.lit("")
+    if type_name == "date":
+        return F.date_from_unix_date(F.lit(0))
+    if type_name.startswith("timestamp"):
+        return F.timestamp_seconds(F.lit(0)).cast(type_name)
+    if type_name == "boolean":
+        return F.lit(False)
+    if type_name == "binary":
+        return F.lit(b"")
+    return F.lit(0).cast(type_name)
+
+
+def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each nullable key by a null flag and a never-null value, so groups
+    with a null key are joined with plain equality.  Plain equality keeps the
+    hash partitioning of the window, so joining the offsets back does not move
+    the large side again."""
+    out: list[str] = []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        if not field.nullable:
+            out.append(k)
+            continue
+        blank = _blank(field.dataType.simpleString())
+        df = df.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(f"_kv{i}", F.coalesce(F.col(k), blank))
+        out += [f"_kn{i}", f"_kv{i}"]
+    return df, out
+
+
 def running(
     df: DataFrame,
     values: dict[str, str | Column],
@@ -94,35 +120,35 @@ def running(
     ``order`` is a column or a list of columns giving a total order within
     ``keys``; the first must be numeric and is used to cut buckets.  Nulls are
     skipped, so a prefix with no value is null."""
-    keys = list(keys)
     orders = [order] if isinstance(order, str) else list(order)
     fn = _AGGS[agg]
     tmp = {out: f"_v{i}" for i, out in enumerate(values)}
     b = df
     for out, v in values.items():
         b = b.withColumn(tmp[out], F.col(v) if isinstance(v, str) else v)
+    b, group = _non_null_keys(b, list(keys))
     b = with_order_buckets(b, orders[0], rows_per_bucket)
 
     frame_end = Window.currentRow if inclusive else -1
     w = (
-        Window.partitionBy(*keys, "_bucket")
+        Window.partitionBy(*group, "_bucket")
         .orderBy(*orders)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     within = b.select("*", *[fn(t).over(w).alias(f"_p{t}") for t in tmp.values()])
 
-    totals = b.groupBy(*keys, "_bucket").agg(*[fn(t).alias(f"_t{t}") for t in tmp.values()])
-    ow = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*group, "_bucket").agg(*[fn(t).alias(f"_t{t}") for t in tmp.values()])
+    ow = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_bucket", *[fn(f"_t{t}").over(ow).alias(f"_o{t}") for t in tmp.values()]
+        *group, "_bucket", *[fn(f"_t{t}").over(ow).alias(f"_o{t}") for t in tmp.values()]
     )
     if not keys:
         # One row per bucket, and there are at most MAX_BUCKETS buckets.
         offsets = F.broadcast(offsets)
-    joined = within.join(offsets, _null_safe_on(within, offsets, [*keys, "_bucket"]), "left")
+    joined = within.join(offsets, [*group, "_bucket"], "left")
     return joined.select(
-        *[within[c] for c in df.columns],
-        *[_combine(agg, offsets[f"_o{t}"], within[f"_p{t}"]).alias(out) for out, t in tmp.items()],
+        *[F.col(c) for c in df.columns],
+        *[_combine(agg, F.col(f"_o{t}"), F.col(f"_p{t}")).alias(out) for out, t in tmp.items()],
     )
 
 

@@ -201,7 +201,7 @@ def order_state_stream(
 
 def running_revenue_writer(folder: str):
     """``foreachBatch`` function emitting one running revenue total per order
-    change.  The running total inside a micro-batch is the distributed prefix
+    change (input columns ``seq`` and ``charge``).  The running total inside a micro-batch is the distributed prefix
     sum; the total carried over from earlier batches is one number per batch,
     stored beside the output, so a retried batch recomputes the same rows."""
     from ordertide.operators.prefix import prefix_aggregate
@@ -217,7 +217,7 @@ def running_revenue_writer(folder: str):
         except Exception:  # no earlier batch has written a carry yet
             carried = None
         offset = F.lit(carried if carried is not None else 0).cast("decimal(38,2)")
-        amounts = batch.select("seq", F.coalesce(F.col("after.charge"), F.lit(0)).alias("charge"))
+        amounts = batch.select("seq", F.coalesce(F.col("charge"), F.lit(0)).alias("charge"))
         run = prefix_aggregate(amounts, "charge", "seq", "running").select(
             "seq", (F.col("running") + offset).cast("decimal(38,2)").alias("running_revenue")
         )
@@ -244,13 +244,23 @@ def running_revenue_stream(
     ch = raw.where(F.col("value").isNotNull()).where(
         F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
     )
-    unique = ch.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-    kept = cf.with_order_images(unique).where(F.col("type").isin(*cf.CHANGE_TYPES))
+    # Parse first so the de-duplication state holds three small columns, not
+    # whole change records.
+    amounts = cf.with_order_images(ch).where(F.col("type").isin(*cf.CHANGE_TYPES)).select(
+        "seq", "captured_at", F.col("after.charge").alias("charge")
+    )
+    unique = amounts.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        running_revenue_writer(folder)(batch.distinct(), batch_id)
+        # The writer reads the micro-batch several times; keep it instead of
+        # recomputing the stream's plan for each read.
+        rows = batch.select("seq", "charge").distinct().persist()
+        try:
+            running_revenue_writer(folder)(rows, batch_id)
+        finally:
+            rows.unpersist()
 
-    io.run_until_caught_up(kept.writeStream.foreachBatch(write), f"{folder}/checkpoint", trigger=trigger)
+    io.run_until_caught_up(unique.writeStream.foreachBatch(write), f"{folder}/checkpoint", trigger=trigger)
     return spark.read.parquet(f"{folder}/table").select("seq", "running_revenue")
 
 
