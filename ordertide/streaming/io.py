@@ -70,3 +70,17 @@ def run_until_caught_up(writer, checkpoint: str, timeout_s: float | None = None,
         if q.exception():
             raise q.exception()
     return q
+
+
+def stamp_arrival(df: DataFrame, column: str = "arrived_at") -> DataFrame:
+    """Processing-time jobs: stamp each record with the clock when it is read.
+    A replayable source should prefer its own record timestamp, since this
+    stamp changes when a stream is re-run."""
+    return df.withColumn(column, F.current_timestamp())
+
+
+def console_writer(df: DataFrame, label: str | None = None, mode: str = "append"):
+    """Print each micro-batch's rows, optionally after a label column; changelog
+    rows print as ``(is_add, row)`` pairs when ``df`` has an ``is_add`` column."""
+    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    return out.writeStream.format("console").outputMode(mode).option("truncate", "false")
