@@ -1,12 +1,12 @@
-"""Searches against a sorted reference table, asked of whole tables.
+"""Searches against a sorted lookup table, asked of whole tables.
 
-``insertion_rank`` is tier assignment: for each probe, how many reference
+``insertion_rank`` is tier assignment: for each probe, how many lookup
 values lie strictly below it.  ``position_lookup`` gives the 0-based position of
-a probe's exact value among the sorted reference values, or -1.
+a probe's exact value among the sorted lookup values, or -1.
 
-A small reference table (tier floors, price bands) becomes one sorted array
+A small lookup table (tier floors, price bands) becomes one sorted array
 through a scalar subquery and every probe is looked up in it where it is, with
-no shuffle of the probes.  A reference table above ``max_lookup`` values is
+no shuffle of the probes.  A lookup table above ``max_lookup`` values is
 handled exactly by sorting probes and values together and taking a
 skew-proof running count of the values.
 """

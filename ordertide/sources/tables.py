@@ -1,4 +1,4 @@
-"""Reading the Parquet tables that hold captured streams and reference data."""
+"""Reading the Parquet tables that hold captured streams and lookup data."""
 
 from __future__ import annotations
 

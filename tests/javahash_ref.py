@@ -1,4 +1,4 @@
-"""Plain-Python Java String.hashCode, the reference the column expression is checked against."""
+"""Plain-Python Java String.hashCode, the plain model the column expression is checked against."""
 
 
 def java_hash(s: str) -> int:

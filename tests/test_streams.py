@@ -100,7 +100,7 @@ def test_band_searches_both_strategies(spark, max_lookup):
     assert {r.seq: r.p for r in pos.collect()} == {1: -1, 2: 3, 3: -1, 4: None, 5: 1, 6: -1}
 
 
-def test_late_rows_fixture(spark):
+def test_late_rows_example(spark):
     # One user, (second, money) arriving in this order; the 5 s window [0,5)
     # loses the two rows that arrive after the watermark passed its end.
     rows = [(1, 1, 10), (2, 4, 30), (3, 8, 20), (4, 2, 99), (5, 3, 1), (6, 30, 0)]
