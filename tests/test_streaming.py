@@ -141,3 +141,33 @@ def test_changelog_stream_equals_batch(spark, odd_dir):
     _chunks(f"{odd_dir}/word_counts.parquet", landing, 3, "word_counts")
     got = _rows(sj.word_frequency_over3_changelog_stream(spark, landing, max_files_per_trigger=1))
     assert got == _rows(batch.word_frequency_over3_changelog(spark, odd_dir))
+
+
+def test_capture_topic_revenue_flow(spark, odd_dir):
+    from ordertide.plans import changes
+    from ordertide.streaming import flows
+
+    root = tempfile.mkdtemp(prefix="flow-test-")
+    landing, topic = os.path.join(root, "landing"), os.path.join(root, "topic")
+    os.makedirs(landing)
+    _chunks(f"{odd_dir}/order_changes.parquet", landing, 3, "order_changes")
+    schema = spark.read.parquet(f"{odd_dir}/order_changes.parquet").schema
+    published = flows.publish_order_changes(io.folder_stream(spark, landing, schema, 1))
+    io.run_until_caught_up(
+        published.writeStream.format("parquet").option("path", topic), os.path.join(root, "ckpt-publish")
+    )
+    records = spark.read.parquet(topic)
+    assert _rows(records.select("seq", "key", "partition")) == _rows(
+        changes.cdc_orders_to_topic(spark, odd_dir).select("seq", "key", "partition")
+    )
+    topic_schema = records.schema
+    out = os.path.join(root, "revenue")
+    # Topic files of one publishing micro-batch hold interleaved seq ranges, so
+    # the consumer takes everything published so far in one micro-batch: a
+    # running total over seq needs micro-batches that follow seq order.
+    amounts = flows.revenue_amounts(io.folder_stream(spark, topic, topic_schema))
+    io.run_until_caught_up(
+        amounts.writeStream.foreachBatch(sj.running_revenue_writer(out)), os.path.join(root, "ckpt-revenue")
+    )
+    got = _rows(spark.read.parquet(f"{out}/table").select("seq", "running_revenue"))
+    assert got == _rows(changes.order_topic_running_revenue(spark, odd_dir))
