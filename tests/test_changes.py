@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.javahash import java_partition, java_string_hash
+from ordertide.operators.copies import drop_copies
 from ordertide.plans import changes as jobs
 from ordertide.sources import changefeed as cf
 from tests.javahash_ref import java_hash
@@ -100,7 +101,7 @@ def test_small_change_feed(spark):
     rows.append((5, "src.shop.general_order", None, t))  # tombstone after the delete
     rows.append((2, "src.shop.general_order", json.dumps(recs[1][1]), t))  # redelivered copy
     raw = _changes(spark, rows)
-    topic = jobs.orders_topic_records(raw).orderBy("seq").collect()
+    topic = drop_copies(jobs.orders_topic_records(raw)).orderBy("seq").collect()
     assert [(r.seq, r.key, r.partition, json.loads(r.value)["type"]) for r in topic] == [
         (1, "a", 0, "read"), (2, "b", 1, "insert"), (3, "a", 0, "update"), (4, "b", 1, "delete"),
     ]
