@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.javahash import java_partition
 from ordertide.functions.times import parse_order_time
-from ordertide.operators.copies import drop_copies
 from ordertide.operators.prefix import prefix_aggregate
 from ordertide.operators.topk import bounded_top_k
 from ordertide.sources import changefeed as cf
@@ -32,12 +31,12 @@ def order_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_envelope_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of any captured table as a five-field envelope."""
     env = cf.with_raw_images(cf.live_changes(_raw(spark, data_dir)))
-    return drop_copies(env.select("seq", "database", "table_name", "type", "before", "after"))
+    return env.select("seq", "database", "table_name", "type", "before", "after")
 
 
 def cdc_table_filter(spark: SparkSession, data_dir: str, tables=(cf.ORDER_TABLE,)) -> DataFrame:
     """Only the changes of the listed ``database.table`` names."""
-    return drop_copies(cf.live_changes(_raw(spark, data_dir), tables).select("seq", "database", "table_name"))
+    return cf.live_changes(_raw(spark, data_dir), tables).select("seq", "database", "table_name")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def cdc_drop_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, insert and update changes of orders; deletes are dropped before
     anything reads the after image."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES))
-    return drop_copies(ch.select("seq", "type", F.col("after.order_id").alias("order_id")))
+    return ch.select("seq", "type", F.col("after.order_id").alias("order_id"))
 
 
 AFTER_IMAGE_FIELDS = [
@@ -60,15 +59,16 @@ AFTER_IMAGE_FIELDS = [
 def cdc_order_after_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven typed order fields from the after image of each non-delete change."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES))
-    return drop_copies(ch.select("seq", "type", *cf.typed_order("after", AFTER_IMAGE_FIELDS)))
+    return ch.select("seq", "type", *cf.typed_order("after", AFTER_IMAGE_FIELDS))
 
 
 def cdc_record_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic record key of each order change: the after image's order id, or the
     before image's for deletes."""
     key = cf.keyed_image_field("order_id")
-    keys = _orders(spark, data_dir).select("seq", key.alias("record_key"))
-    return drop_copies(keys).withColumn("record_key_bytes", F.encode("record_key", "UTF-8"))
+    return _orders(spark, data_dir).select(
+        "seq", key.alias("record_key"), F.encode(key, "UTF-8").alias("record_key_bytes")
+    )
 
 
 def scene_partition_routing(
@@ -77,16 +77,18 @@ def scene_partition_routing(
     """Topic partition of each order change from its scene, as the Java producer
     computes it."""
     scene = cf.keyed_image_field("scene")
-    scenes = drop_copies(_orders(spark, data_dir).select("seq", scene.alias("scene")))
-    return scenes.withColumn("partition", java_partition("scene", partitions))
+    return _orders(spark, data_dir).select(
+        "seq", scene.alias("scene"), java_partition(scene, partitions).alias("partition")
+    )
 
 
-def orders_topic_records(raw: DataFrame, partitions: int = ORDER_TOPIC_PARTITIONS) -> DataFrame:
+def orders_topic_records(
+    raw: DataFrame, partitions: int = ORDER_TOPIC_PARTITIONS, drop_copies: bool = True
+) -> DataFrame:
     """Order changes as topic records: ``seq``, ``key``, envelope ``value`` and
     ``partition``.  The record's JSON is parsed once, into a VARIANT, from which
-    both the image text and the key fields are read.  Copies are not dropped
-    here (a stream drops them within its watermark first)."""
-    ch = cf.live_changes(raw, [cf.ORDER_TABLE]).withColumn("_v", F.parse_json("value"))
+    both the image text and the key fields are read."""
+    ch = cf.live_changes(raw, [cf.ORDER_TABLE], drop_copies).withColumn("_v", F.parse_json("value"))
 
     def image_text(path: str):
         img = F.expr(f"variant_get(_v, '{path}')")
@@ -117,13 +119,13 @@ def orders_topic_records(raw: DataFrame, partitions: int = ORDER_TOPIC_PARTITION
 
 def cdc_orders_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes normalised, keyed by order id and routed by scene."""
-    return drop_copies(orders_topic_records(_raw(spark, data_dir)))
+    return orders_topic_records(_raw(spark, data_dir))
 
 
 def cdc_envelope_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's envelope flattened to ``database|after|before|type|tableName``."""
     env = cf.with_raw_images(cf.live_changes(_raw(spark, data_dir)))
-    return drop_copies(env.select("seq", cf.flatten_envelope(cf.envelope_json()).alias("flattened")))
+    return env.select("seq", cf.flatten_envelope(cf.envelope_json()).alias("flattened"))
 
 
 def _last_change_per_order(keyed: DataFrame) -> DataFrame:
@@ -178,7 +180,7 @@ def order_rows_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-column rows appended to the relational order table: one per
     snapshot read or insert."""
     ch = _orders(spark, data_dir).where(F.col("type").isin("read", "insert"))
-    return drop_copies(ch.select("seq", *cf.typed_order("after"))).drop("seq")
+    return ch.select(*cf.typed_order("after"))
 
 
 def order_top10_newest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -189,14 +191,14 @@ def order_top10_newest(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         F.col("after.order_id").alias("order_id"),
         parse_order_time(F.col("after.create_time")).alias("create_time"),
     )
-    return bounded_top_k(drop_copies(rec), "create_time", k, "seq").select("rank", "seq", "order_id", "create_time")
+    return bounded_top_k(rec, "create_time", k, "seq").select("rank", "seq", "order_id", "create_time")
 
 
 def order_topic_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every non-delete order change, the running total of charge over all
     changes so far (an update adds its whole new charge again)."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES))
-    amounts = drop_copies(ch.select("seq", F.coalesce(F.col("after.charge"), F.lit(0)).alias("charge")))
+    amounts = ch.select("seq", F.coalesce(F.col("after.charge"), F.lit(0)).alias("charge"))
     run = prefix_aggregate(amounts, "charge", "seq", "running")
     return run.select("seq", F.round("running", 2).cast("decimal(38,2)").alias("running_revenue"))
 
@@ -206,7 +208,7 @@ def order_topic_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     its before charge, so deletes subtract and updates add the difference."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES, "delete"))
     delta = F.coalesce(F.col("after.charge"), F.lit(0)) - F.coalesce(F.col("before.charge"), F.lit(0))
-    run = prefix_aggregate(drop_copies(ch.select("seq", delta.alias("delta"))), "delta", "seq", "net")
+    run = prefix_aggregate(ch.select("seq", delta.alias("delta")), "delta", "seq", "net")
     return run.select("seq", F.col("net").cast("decimal(38,2)").alias("net_revenue"))
 
 
@@ -214,12 +216,10 @@ def order_topic_sliding_customer_revenue(spark: SparkSession, data_dir: str) ->
     """Revenue per customer in 3-second windows sliding every second, on the
     capture clock."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES))
-    sales = drop_copies(
-        ch.select("seq", "captured_at", F.col("after.customer_id").alias("customer_id"), F.col("after.charge").alias("charge"))
-    )
-    agg = sales.groupBy("customer_id", F.window("captured_at", "3 seconds", "1 second").alias("w")).agg(
-        F.sum("charge").cast("decimal(38,2)").alias("total_charge")
-    )
+    agg = ch.groupBy(
+        F.col("after.customer_id").alias("customer_id"),
+        F.window("captured_at", "3 seconds", "1 second").alias("w"),
+    ).agg(F.sum("after.charge").cast("decimal(38,2)").alias("total_charge"))
     return agg.select(
         "customer_id",
         F.col("w.start").alias("window_start"),

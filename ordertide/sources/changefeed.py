@@ -69,15 +69,18 @@ def change_type(op: Column) -> Column:
     )
 
 
-def live_changes(raw: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+def live_changes(raw: DataFrame, tables: Iterable[str] | None = None, drop_copies: bool = True) -> DataFrame:
     """Change records with a value (tombstones dropped), with ``database`` and
     ``table_name`` from the topic, optionally restricted to the listed
     ``database.table`` names (exact case).
 
-    Redelivered copies are still present: they are identical, so each job
-    drops them after narrowing the records to the columns it outputs, which
-    keeps the long JSON values out of the shuffle."""
-    df = raw.select("seq", "topic", "value", "captured_at").where(F.col("value").isNotNull())
+    Copies are dropped on the raw records, before any JSON is parsed.  A stream
+    passes ``drop_copies=False`` after dropping copies within its watermark,
+    since a plain ``DISTINCT`` on a stream would keep every record in state."""
+    df = raw.select("seq", "topic", "value", "captured_at")
+    if drop_copies:
+        df = unique_changes(df)
+    df = df.where(F.col("value").isNotNull())
     df = df.withColumn("database", topic_database()).withColumn("table_name", topic_table())
     if tables is not None:
         names = list(tables)

@@ -33,7 +33,7 @@ def publish_order_changes(changes: DataFrame) -> DataFrame:
     """Topic records ``seq, key, value, partition`` of a stream of captured
     change records, copies dropped within a ten-minute horizon."""
     unique = changes.withWatermark("captured_at", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
-    return orders_topic_records(unique)
+    return orders_topic_records(unique, drop_copies=False)
 
 
 def envelope_changes(records: DataFrame) -> DataFrame:
