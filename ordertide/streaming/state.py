@@ -8,6 +8,7 @@ executors need no installed copy of the package to run it.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,4 +86,4 @@ def sum_changes(threshold: int, exact: bool, key_name: str, out_name: str):
     return fn
 
 
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["sensor_runs"]))
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
