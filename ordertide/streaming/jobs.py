@@ -293,3 +293,54 @@ def word_frequency_over3_changelog_stream(
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{folder}/table")
+
+
+# ---------------------------------------------------------------- live sales board
+
+BOARD_SCHEMA = "category string, total_price double, date_time string"
+
+
+def board_refresh_writer(folder: str):
+    """``foreachBatch`` function of the live sales board.
+
+    Each micro-batch first upserts its changed (day, category) totals into the
+    totals table, then re-emits every category's day-to-date total for the
+    local day of the newest sale, unchanged categories included, stamped with
+    the refresh time: the first whole second after that sale (the arrival
+    clock, so a replay gives the same board).  The totals table holds one row
+    per day and category, so the re-emission reads a small table."""
+    from ordertide.functions.times import format_local_seconds
+
+    table = f"{folder}/table"
+    write_totals = io.latest_table_writer(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist()
+        try:
+            write_totals(changed.drop("newest"), batch_id)
+            newest = changed.agg(F.max("newest")).first()[0]
+        finally:
+            changed.unpersist()
+        if newest is None:
+            return
+        tick = int(newest.timestamp()) + 1
+        totals = io.read_latest(spark, table, ["day", "category"])
+        local_day_index = (tick + 8 * 3600) // 86_400
+        today = totals.where(F.col("day") == F.date_from_unix_date(F.lit(local_day_index)))
+        board = today.select(
+            "category", "total_price", format_local_seconds(F.lit(tick).cast("long")).alias("date_time")
+        )
+        board.write.mode("overwrite").parquet(f"{folder}/board/batch={batch_id}")
+
+    return write
+
+
+def live_board_stream(sales: DataFrame) -> DataFrame:
+    """Changed day totals plus the newest sale time seen, per micro-batch."""
+    unique = sales.withWatermark("sold_at", SALE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    return unique.groupBy(local_day("sold_at").alias("day"), "category").agg(
+        F.sum(F.col("price").cast(MONEY)).cast("double").alias("total_price"),
+        F.count(F.lit(1)).alias("sale_count"),
+        F.max("sold_at").alias("newest"),
+    )
