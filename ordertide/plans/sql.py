@@ -43,7 +43,7 @@ GROUP BY user_id, window(timestamp_millis(create_time), '5 seconds')
 
 # Sales total per category per local UTC+8 day, as a one-day window offset by 16 hours.
 CATEGORY_DAY_WINDOW_SPARK_SQL = """
-SELECT to_date(window.start + INTERVAL 8 HOURS) AS day, category,
+SELECT date_from_unix_date(CAST(floor((unix_seconds(window.start) + 28800) / 86400) AS INT)) AS day, category,
        CAST(SUM(CAST(price AS DECIMAL(12,2))) AS DOUBLE) AS total_price, COUNT(*) AS sale_count
 FROM (SELECT DISTINCT seq, category, price, sold_at FROM category_sales)
 GROUP BY window(sold_at, '1 day', '1 day', '16 hours'), category
