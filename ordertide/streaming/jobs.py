@@ -319,12 +319,12 @@ def board_refresh_writer(folder: str):
         changed = batch.persist()
         try:
             write_totals(changed.drop("newest"), batch_id)
-            newest = changed.agg(F.max("newest")).first()[0]
+            newest_us = changed.agg(F.max(F.unix_micros("newest"))).first()[0]
         finally:
             changed.unpersist()
-        if newest is None:
+        if newest_us is None:
             return
-        tick = int(newest.timestamp()) + 1
+        tick = newest_us // 1_000_000 + 1
         totals = io.read_latest(spark, table, ["day", "category"])
         local_day_index = (tick + 8 * 3600) // 86_400
         today = totals.where(F.col("day") == F.date_from_unix_date(F.lit(local_day_index)))

@@ -2,6 +2,7 @@ import os
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from ordertide.operators import sales as sales_ops
@@ -187,8 +188,8 @@ def test_live_board_re_emits_every_category(spark):
     ]
     for i, rows in enumerate(batches):
         path = os.path.join(landing, f"s-{i}.parquet")
-        pdf = spark.createDataFrame(rows, schema).toPandas()
-        pdf["sold_at"] = pdf["sold_at"].dt.tz_localize("UTC")  # an instant, as stream files carry it
+        pdf = pd.DataFrame(rows, columns=["seq", "category", "price", "sold_at"])
+        pdf["sold_at"] = pdf["sold_at"].dt.tz_localize("UTC")  # instants in UTC, as stream files carry them
         pdf.to_parquet(path, coerce_timestamps="us")
         os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
     stream = sj.live_board_stream(io.folder_stream(spark, landing, spark.createDataFrame([], schema).schema, 1))
