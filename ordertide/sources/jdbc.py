@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.streaming.io import path_exists
+
 
 def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str], partitions: int | None = None) -> None:
     """Append ``df`` to ``table``; ``partitions`` caps the number of concurrent
@@ -22,12 +24,6 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str],
     out.write.jdbc(url=url, table=table, mode="append", properties=properties)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def idempotent_batch_writer(
     url: str, table: str, properties: dict[str, str], marker_folder: str
 ) -> Callable[[DataFrame, int], None]:
@@ -36,7 +32,7 @@ def idempotent_batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{marker_folder}/batch={batch_id}"
-        if _exists(spark, marker):
+        if path_exists(spark, marker):
             return
         append_rows(batch, url, table, properties)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)

@@ -37,6 +37,13 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_table_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's changed rows under
     ``folder/batch=<id>``; idempotent on the batch id."""

@@ -209,13 +209,10 @@ def running_revenue_writer(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carry_dir = f"{folder}/carry"
-        try:
-            carried = (
-                spark.read.parquet(carry_dir).where(F.col("batch") < batch_id)
-                .agg(F.max_by("total", "batch")).first()[0]
-            )
-        except Exception:  # no earlier batch has written a carry yet
-            carried = None
+        carried = None
+        if io.path_exists(spark, carry_dir):
+            earlier = spark.read.parquet(carry_dir).where(F.col("batch") < batch_id)
+            carried = earlier.agg(F.max_by("total", "batch")).first()[0]
         offset = F.lit(carried if carried is not None else 0).cast("decimal(38,2)")
         amounts = batch.select("seq", F.coalesce(F.col("charge"), F.lit(0)).alias("charge"))
         run = prefix_aggregate(amounts, "charge", "seq", "running").select(
