@@ -14,11 +14,14 @@ order column is cut into contiguous ranges ("buckets") of roughly
    one row per bucket and key;
 4. a join that adds each bucket's offset back.
 
-Bucket bounds come from ``min``/``max``/``count`` of the order column as lazy
-scalar subqueries, so the result stays one declarative plan.  Without keys the
-offsets table has at most ``max_buckets`` rows and is broadcast; with keys its
-size depends on the data, so the join is left to adaptive execution, which
-broadcasts it only when the runtime size is below the broadcast threshold.
+Bucket bounds come from ``min``/``max``/``count`` of the order column in one
+lazy scalar subquery, so the result stays one declarative plan.  Buckets have
+equal width, which suits log positions and other evenly spread orders.
+Without keys the offsets table has at most ``MAX_BUCKETS`` rows and is
+broadcast; with keys its size depends on the data, so the join is left to
+adaptive execution, which broadcasts it only when the runtime size is below the
+broadcast threshold, and otherwise joins on plain equality so the large side
+keeps the partitioning of its window.
 """
 
 from __future__ import annotations
