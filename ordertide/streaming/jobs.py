@@ -341,3 +341,39 @@ def live_board_stream(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sale_count"),
         F.max("sold_at").alias("newest"),
     )
+
+
+# ---------------------------------------------------------------- top-k kept current
+
+
+def top_k_writer(folder: str, by: str, k: int, tie: str, columns: list[str]):
+    """``foreachBatch`` function keeping the ``k`` greatest rows by ``by`` current
+    (equal values: smaller ``tie`` first, as in a bounded queue).
+
+    Each micro-batch merges its own top ``k`` with the top ``k`` stored after
+    the previous batch and stores the result under ``batch=<id>``; a retried
+    batch recomputes the same rows from the same earlier state.  Only ``k``
+    rows per task and ``2k`` rows in the merge are ever handled together."""
+    from ordertide.operators.topk import bounded_top_k
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        mine = bounded_top_k(batch.select(*columns), by, k, tie, "_rank").drop("_rank")
+        merged = mine
+        state_dir = f"{folder}/top"
+        if io.path_exists(spark, state_dir):
+            done = spark.read.parquet(state_dir).where(F.col("batch") < batch_id)
+            last = done.agg(F.max("batch")).first()[0]
+            if last is not None:
+                merged = mine.unionByName(done.where(F.col("batch") == last).select(*columns))
+        top = bounded_top_k(merged, by, k, tie, "rank")
+        top.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+
+    return write
+
+
+def read_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The current top-k: the rows stored by the latest micro-batch."""
+    stored = spark.read.parquet(f"{folder}/top")
+    last = stored.agg(F.max("batch")).scalar()
+    return stored.where(F.col("batch") == last).drop("batch")

@@ -4,6 +4,7 @@ import time
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ordertide.operators import sales as sales_ops
 from ordertide.plans import streams as batch
@@ -204,3 +205,24 @@ def test_live_board_re_emits_every_category(spark):
         (1, "a", 2.5, "2024-01-01 10:00:06"),
         (1, "b", 2.0, "2024-01-01 10:00:06"),
     ]
+
+
+def test_top10_kept_current_across_micro_batches(spark, odd_dir):
+    from ordertide.functions.times import parse_order_time
+    from ordertide.plans import changes
+    from ordertide.sources import changefeed as cf
+
+    root = tempfile.mkdtemp(prefix="topk-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _chunks(f"{odd_dir}/order_changes.parquet", landing, 4, "order_changes")
+    schema = spark.read.parquet(f"{odd_dir}/order_changes.parquet").schema
+    raw = io.folder_stream(spark, landing, schema, 1)
+    ch = cf.with_order_images(raw.where("value is not null").where(F.col("topic").endswith(".shop.general_order")))
+    recs = ch.where(F.col("type").isin(*cf.CHANGE_TYPES)).select(
+        "seq", F.col("after.order_id").alias("order_id"), parse_order_time(F.col("after.create_time")).alias("create_time")
+    )
+    writer = sj.top_k_writer(root, "create_time", 10, "seq", ["seq", "order_id", "create_time"])
+    io.run_until_caught_up(recs.writeStream.foreachBatch(lambda b, i: writer(b.distinct(), i)), os.path.join(root, "ckpt"))
+    got = _rows(sj.read_top_k(spark, root).select("rank", "seq", "order_id", "create_time"))
+    assert got == _rows(changes.order_top10_newest(spark, odd_dir))
