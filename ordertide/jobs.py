@@ -53,7 +53,7 @@ JOBS: dict[str, Job] = {
         [
             "category_day_totals_stream", "word_frequency_over3_stream", "sensor_count_window_totals_stream",
             "daily_message_count_trigger_stream", "timed_order_window_stats_stream", "order_state_stream",
-            "running_revenue_stream", "word_frequency_over3_changelog_stream",
+            "running_revenue_stream", "word_frequency_over3_changelog_stream", "cdc_orders_to_topic_stream",
         ],
     ),
 }

@@ -377,3 +377,47 @@ def read_top_k(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/top")
     last = stored.agg(F.max("batch")).scalar()
     return stored.where(F.col("batch") == last).drop("batch")
+
+
+# ---------------------------------------------------------------- order topic publishing
+
+TOPIC_RECORD_SCHEMA = "seq bigint, key string, value string, partition int"
+
+
+def cdc_orders_to_topic_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Publish order changes as keyed, routed envelope records with ``seq``
+    beside each value, so readers can drop repeats of an at-least-once sink.
+    Files stand in for the topic here; ``sources.topics.write_kafka`` is the
+    Kafka form.  Resumes from its checkpoint without losing records."""
+    from ordertide.streaming.flows import publish_order_changes
+
+    folder = run_folder(spark, "cdc_orders_to_topic_stream")
+    stream = publish_order_changes(io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger))
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/topic")
+    io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{folder}/topic")
+
+
+# ---------------------------------------------------------------- sensor windows from text files
+
+
+def sensor_window_totals_stream(lines: DataFrame, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """Vehicles per sensor per window of the arrival clock, from a stream of
+    text lines (``value``).  Lines are stamped when read; malformed lines are
+    left out here and reported by :func:`sensor_rejects_stream`."""
+    stamped = io.stamp_arrival(lines.withColumnRenamed("value", "line"))
+    readings = tl.sensor_readings(stamped.withColumn("seq", F.lit(None).cast("long")))
+    w = F.window("arrived_at", size, slide) if slide else F.window("arrived_at", size)
+    agg = readings.withWatermark("arrived_at", "0 seconds").groupBy("sensor_id", w.alias("w")).agg(
+        F.sum("count").cast("long").alias("total_count")
+    )
+    return agg.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_count")
+
+
+def sensor_rejects_stream(lines: DataFrame) -> DataFrame:
+    """Malformed lines of a text-line stream, with the time they were read."""
+    stamped = io.stamp_arrival(lines.withColumnRenamed("value", "line"))
+    parsed = tl.parse_sensor_lines(stamped)
+    return parsed.where(F.col("rejected")).select("arrived_at", "line")

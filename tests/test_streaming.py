@@ -226,3 +226,31 @@ def test_top10_kept_current_across_micro_batches(spark, odd_dir):
     io.run_until_caught_up(recs.writeStream.foreachBatch(lambda b, i: writer(b.distinct(), i)), os.path.join(root, "ckpt"))
     got = _rows(sj.read_top_k(spark, root).select("rank", "seq", "order_id", "create_time"))
     assert got == _rows(changes.order_top10_newest(spark, odd_dir))
+
+
+def test_orders_topic_stream_equals_batch(spark, odd_dir):
+    from ordertide.plans import changes
+
+    got = sj.cdc_orders_to_topic_stream(spark, odd_dir)
+    want = changes.cdc_orders_to_topic(spark, odd_dir)
+    assert _rows(got.select("seq", "key", "partition")) == _rows(want.select("seq", "key", "partition"))
+
+
+def test_sensor_windows_from_landing_text_files(spark):
+    from ordertide.sources import text_lines as tl
+
+    landing = tempfile.mkdtemp(prefix="lines-test-")
+    with open(os.path.join(landing, "part-0.txt"), "w") as f:
+        f.write("9,3\n9,2\n4,x\n9,7,extra\n5,4\n")
+    stream = sj.sensor_window_totals_stream(tl.read_lines_stream(spark, folder=landing))
+    out = os.path.join(landing, "..", os.path.basename(landing) + "-out")
+    writer = stream.writeStream.outputMode("update").foreachBatch(io.latest_table_writer(out))
+    io.run_until_caught_up(writer, out + "-ckpt")
+    totals = {}
+    for r in spark.read.parquet(out).collect():
+        totals[r.sensor_id] = totals.get(r.sensor_id, 0) + r.total_count
+    assert totals == {"9": 12, "5": 4}
+    rejects = sj.sensor_rejects_stream(tl.read_lines_stream(spark, folder=landing))
+    rej_out = out + "-rejects"
+    io.run_until_caught_up(rejects.writeStream.format("parquet").option("path", rej_out), rej_out + "-ckpt")
+    assert [r.line for r in spark.read.parquet(rej_out).collect()] == ["4,x"]
