@@ -421,3 +421,23 @@ def sensor_rejects_stream(lines: DataFrame) -> DataFrame:
     stamped = io.stamp_arrival(lines.withColumnRenamed("value", "line"))
     parsed = tl.parse_sensor_lines(stamped)
     return parsed.where(F.col("rejected")).select("arrived_at", "line")
+
+
+# ---------------------------------------------------------------- page-status changelog
+
+
+def page_status_changelog_stream(records: DataFrame) -> DataFrame:
+    """Strictly parsed page-status records with status ``success`` as an
+    insert-only changelog (``is_add`` always true); a malformed record fails the
+    stream.  Print it with ``io.console_writer`` and publish the rows with
+    :func:`page_status_topic_values`."""
+    from ordertide.plans.topics import page_status
+
+    kept = page_status(records, strict=True).where(F.col("status") == "success")
+    return kept.select("partition", "offset", F.lit(True).alias("is_add"), "user_id", "page_id", "status")
+
+
+def page_status_topic_values(changes: DataFrame) -> DataFrame:
+    """JSON values (nulls written) without a key, so the producer spreads them."""
+    value = F.to_json(F.struct("user_id", "page_id", "status"), {"ignoreNullFields": "false"})
+    return changes.select(value.alias("value"))

@@ -254,3 +254,19 @@ def test_sensor_windows_from_landing_text_files(spark):
     rej_out = out + "-rejects"
     io.run_until_caught_up(rejects.writeStream.format("parquet").option("path", rej_out), rej_out + "-ckpt")
     assert [r.line for r in spark.read.parquet(rej_out).collect()] == ["4,x"]
+
+
+def test_page_status_changelog_stream(spark):
+    import json
+
+    landing = tempfile.mkdtemp(prefix="pages-test-")
+    values = ['{"user_id":1,"page_id":2,"status":"success"}', '{"user_id":3,"status":"fail"}', None]
+    pdf = pd.DataFrame(
+        {"topic": "page_status", "partition": 0, "offset": [0, 1, 2], "value": [v.encode() if v else None for v in values]}
+    )
+    pdf.to_parquet(os.path.join(landing, "records-0.parquet"))
+    schema = "topic string, partition bigint, offset bigint, value binary"
+    stream = sj.page_status_changelog_stream(io.folder_stream(spark, landing, spark.createDataFrame([], schema).schema))
+    out = landing + "-out"
+    io.run_until_caught_up(sj.page_status_topic_values(stream).writeStream.format("parquet").option("path", out), out + "-ckpt")
+    assert [json.loads(r.value) for r in spark.read.parquet(out).collect()] == [{"user_id": 1, "page_id": 2, "status": "success"}]
