@@ -19,6 +19,11 @@ from ordertide.streaming import io, state
 
 # How far behind the newest sale a redelivered copy may still arrive and be
 # recognised as a copy.
+# Files per micro-batch when a table is replayed as a stream.  It bounds how
+# many rows one key brings into a keyed-state function in one micro-batch
+# (Kafka sources bound it with maxOffsetsPerTrigger instead).
+FILES_PER_TRIGGER = 64
+
 SALE_COPY_HORIZON = "10 minutes"
 CHANGE_COPY_HORIZON = "10 minutes"
 MONEY = "decimal(12,2)"
@@ -37,10 +42,12 @@ def day_totals_stream(sales: DataFrame) -> DataFrame:
     )
 
 
-def category_day_totals_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def category_day_totals_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """Day-to-date category totals kept current in an upserted table."""
     folder = run_folder(spark, "category_day_totals_stream")
-    stream = day_totals_stream(io.table_stream(spark, data_dir, "category_sales"))
+    stream = day_totals_stream(io.table_stream(spark, data_dir, "category_sales", max_files_per_trigger))
     writer = stream.writeStream.outputMode("update").foreachBatch(io.latest_table_writer(f"{folder}/table"))
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return io.read_latest(spark, f"{folder}/table", ["day", "category"])
@@ -56,10 +63,13 @@ def word_over3_stream(words: DataFrame) -> DataFrame:
     return sums.withColumn("qualifies", F.coalesce(F.col("frequency") > 3, F.lit(False)))
 
 
-def word_frequency_over3_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def word_frequency_over3_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """Words over 3 kept current in a sink that withdraws words that stop qualifying."""
     folder = run_folder(spark, "word_frequency_over3_stream")
-    stream = word_over3_stream(io.table_stream(spark, data_dir, "word_counts").select("seq", "word", "frequency"))
+    words = io.table_stream(spark, data_dir, "word_counts", max_files_per_trigger)
+    stream = word_over3_stream(words.select("seq", "word", "frequency"))
     writer = stream.writeStream.outputMode("update").foreachBatch(io.latest_table_writer(f"{folder}/table"))
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return io.read_latest(spark, f"{folder}/table", ["word"], live="qualifies")
@@ -80,10 +90,12 @@ def sensor_count_windows_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def sensor_count_window_totals_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def sensor_count_window_totals_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """Count windows over the sensor lines run as a restartable stream."""
     folder = run_folder(spark, "sensor_count_window_totals_stream")
-    stream = sensor_count_windows_stream(io.table_stream(spark, data_dir, "sensor_lines"))
+    stream = sensor_count_windows_stream(io.table_stream(spark, data_dir, "sensor_lines", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return spark.read.schema(SENSOR_WINDOW_SCHEMA).parquet(f"{folder}/table")
@@ -107,10 +119,12 @@ def daily_count_trigger_stream(messages: DataFrame, delay: str = "3 seconds") ->
     )
 
 
-def daily_message_count_trigger_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def daily_message_count_trigger_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """The count-triggered UTC day window run as an event-time stream."""
     folder = run_folder(spark, "daily_message_count_trigger_stream")
-    stream = daily_count_trigger_stream(io.table_stream(spark, data_dir, "daily_messages"))
+    stream = daily_count_trigger_stream(io.table_stream(spark, data_dir, "daily_messages", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return spark.read.schema(DAILY_FIRING_SCHEMA).parquet(f"{folder}/table")
@@ -137,10 +151,12 @@ ORDER_WINDOW_SCHEMA = (
 )
 
 
-def timed_order_window_stats_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def timed_order_window_stats_stream(
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
     """The 5-second per-user order statistics as an append-mode event-time stream."""
     folder = run_folder(spark, "timed_order_window_stats_stream")
-    stream = order_window_stats_stream(io.table_stream(spark, data_dir, "timed_orders"))
+    stream = order_window_stats_stream(io.table_stream(spark, data_dir, "timed_orders", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
     return spark.read.schema(ORDER_WINDOW_SCHEMA).parquet(f"{folder}/table")
@@ -173,7 +189,7 @@ def order_state_batch(changes: DataFrame) -> DataFrame:
 
 
 def order_state_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """The current order table kept by a stream: each micro-batch upserts the
     orders it changed and withdraws deleted ones."""
@@ -230,7 +246,7 @@ def running_revenue_writer(folder: str):
 
 
 def running_revenue_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running order revenue as a stream: after every non-delete order change,
     the total of charge so far, continued across micro-batches and restarts."""
@@ -281,7 +297,7 @@ CHANGELOG_SCHEMA = "change_seq bigint, is_add boolean, word string, frequency bi
 
 
 def word_frequency_over3_changelog_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """The words-over-3 retract changelog produced by a stream with keyed state."""
     folder = run_folder(spark, "word_frequency_over3_changelog_stream")
@@ -385,7 +401,7 @@ TOPIC_RECORD_SCHEMA = "seq bigint, key string, value string, partition int"
 
 
 def cdc_orders_to_topic_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Publish order changes as keyed, routed envelope records with ``seq``
     beside each value, so readers can drop repeats of an at-least-once sink.
