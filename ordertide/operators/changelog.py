@@ -43,10 +43,14 @@ def sum_changelog(
     s0 = F.when(earlier > 0, F.col("_s1") - F.coalesce(F.col(value), F.lit(0)))
     run = run.withColumn("_s0", s0)
     changed = ~F.col("_s0").eqNullSafe(F.col("_s1"))
-    withdraw = F.when(changed & F.coalesce(qualifies(F.col("_s0")), F.lit(False)), F.struct(F.lit(False).alias("is_add"), F.col("_s0").alias("v")))
-    add = F.when(changed & F.coalesce(qualifies(F.col("_s1")), F.lit(False)), F.struct(F.lit(True).alias("is_add"), F.col("_s1").alias("v")))
+
+    def change(is_add: bool, total: str):
+        fires = changed & F.coalesce(qualifies(F.col(total)), F.lit(False))
+        return F.when(fires, F.struct(F.lit(is_add).alias("is_add"), F.col(total).alias("v")))
+
+    both = F.array(change(False, "_s0"), change(True, "_s1"))
     events = run.select(
-        F.col(order).alias("change_seq"), *keys, F.explode(F.filter(F.array(withdraw, add), lambda e: e.isNotNull())).alias("e")
+        F.col(order).alias("change_seq"), *keys, F.explode(F.filter(both, lambda e: e.isNotNull())).alias("e")
     )
     return events.select("change_seq", F.col("e.is_add").alias("is_add"), *keys, F.col("e.v").alias(out))
 
@@ -54,5 +58,6 @@ def sum_changelog(
 def replay(changelog: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     """The table a changelog leaves behind: per key, the value of the last
     addition if no withdrawal follows it."""
-    last = changelog.groupBy(*keys).agg(F.max_by(F.struct("is_add", out), F.struct("change_seq", "is_add")).alias("_l"))
+    newest = F.max_by(F.struct("is_add", out), F.struct("change_seq", "is_add"))
+    last = changelog.groupBy(*keys).agg(newest.alias("_l"))
     return last.where(F.col("_l.is_add")).select(*keys, F.col(f"_l.{out}").alias(out))

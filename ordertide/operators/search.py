@@ -22,7 +22,8 @@ MAX_LOOKUP = 50_000
 
 
 def _sorted_values(values: DataFrame, value: str) -> Column:
-    return values.where(F.col(value).isNotNull()).agg(F.array_sort(F.collect_list(F.col(value).cast("double")))).scalar()
+    present = values.where(F.col(value).isNotNull())
+    return present.agg(F.array_sort(F.collect_list(F.col(value).cast("double")))).scalar()
 
 
 def _merge_counts(

@@ -45,7 +45,9 @@ def with_watermark_before(
     """Add the event-time watermark in force when each row arrives: the
     greatest ``event_ms`` among rows earlier in ``order``, minus ``delay_ms``
     (null for the first row)."""
-    with_max = prefix_aggregate(df, event_ms, order, "_seen", agg="max", inclusive=False, rows_per_bucket=rows_per_bucket)
+    with_max = prefix_aggregate(
+        df, event_ms, order, "_seen", agg="max", inclusive=False, rows_per_bucket=rows_per_bucket
+    )
     return with_max.withColumn(out, F.col("_seen") - F.lit(delay_ms)).drop("_seen")
 
 

@@ -36,7 +36,8 @@ def sensor_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles per sensor per 5-second window of the arrival clock."""
     r = tl.sensor_readings(_sensor_lines(spark, data_dir))
-    return win.window_totals(r, "arrived_at", ["sensor_id"], [F.sum("count").cast("long").alias("total_count")], "5 seconds")
+    total = F.sum("count").cast("long").alias("total_count")
+    return win.window_totals(r, "arrived_at", ["sensor_id"], [total], "5 seconds")
 
 
 def sensor_sliding_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def timed_order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed_order_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders the window job drops as late (its side output)."""
     late = _order_windows(spark, data_dir).where(F.col("late"))
-    return late.select("seq", "order_id", "user_id", "create_time", F.col("window_end_ms").cast("long").alias("window_end_ms"), "watermark_ms")
+    window_end = F.col("window_end_ms").cast("long").alias("window_end_ms")
+    return late.select("seq", "order_id", "user_id", "create_time", window_end, "watermark_ms")
 
 
 # ---------------------------------------------------------------- daily messages

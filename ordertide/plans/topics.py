@@ -78,7 +78,9 @@ def page_status(records: DataFrame, strict: bool) -> DataFrame:
     status = jf.text(v, "status", only_text=True)
     if not strict:
         df = df.where(F.col("_is_object"))
-        return df.select("partition", "offset", user_id.alias("user_id"), page_id.alias("page_id"), status.alias("status"))
+        return df.select(
+            "partition", "offset", user_id.alias("user_id"), page_id.alias("page_id"), status.alias("status")
+        )
     ok = (
         F.col("_is_object")
         & jf.integer_ok(v, "user_id")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines_stream(spark: SparkSession, folder: str | None = None, host: str | None = None, port: int | None = None) -> DataFrame:
+def read_lines_stream(
+    spark: SparkSession, folder: str | None = None, host: str | None = None, port: int | None = None
+) -> DataFrame:
     """Lines as a stream with a ``value`` column: from text files landing in
     ``folder`` (replayable, so it survives restarts), or from a socket."""
     if folder is not None:

@@ -92,7 +92,9 @@ def read_kafka(
     return r.load()
 
 
-def to_topic_records(df: DataFrame, value: Column, key: Column | None = None, partition: Column | None = None) -> DataFrame:
+def to_topic_records(
+    df: DataFrame, value: Column, key: Column | None = None, partition: Column | None = None
+) -> DataFrame:
     """Rows shaped for a Kafka sink: text ``value``, optional ``key`` and
     ``partition``.  Without a key the producer spreads records round-robin."""
     cols = [value.cast("string").alias("value")]

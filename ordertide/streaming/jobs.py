@@ -43,7 +43,10 @@ def day_totals_stream(sales: DataFrame) -> DataFrame:
 
 
 def category_day_totals_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Day-to-date category totals kept current in an upserted table."""
     folder = run_folder(spark, "category_day_totals_stream")
@@ -64,7 +67,10 @@ def word_over3_stream(words: DataFrame) -> DataFrame:
 
 
 def word_frequency_over3_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Words over 3 kept current in a sink that withdraws words that stop qualifying."""
     folder = run_folder(spark, "word_frequency_over3_stream")
@@ -91,7 +97,10 @@ def sensor_count_windows_stream(lines: DataFrame) -> DataFrame:
 
 
 def sensor_count_window_totals_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Count windows over the sensor lines run as a restartable stream."""
     folder = run_folder(spark, "sensor_count_window_totals_stream")
@@ -120,7 +129,10 @@ def daily_count_trigger_stream(messages: DataFrame, delay: str = "3 seconds") ->
 
 
 def daily_message_count_trigger_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The count-triggered UTC day window run as an event-time stream."""
     folder = run_folder(spark, "daily_message_count_trigger_stream")
@@ -152,7 +164,10 @@ ORDER_WINDOW_SCHEMA = (
 
 
 def timed_order_window_stats_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The 5-second per-user order statistics as an append-mode event-time stream."""
     folder = run_folder(spark, "timed_order_window_stats_stream")
@@ -174,7 +189,9 @@ def order_state_batch(changes: DataFrame) -> DataFrame:
         changes.withColumn("database", cf.topic_database()).withColumn("table_name", cf.topic_table())
     ).where(F.col("type").isin(*cf.CHANGE_TYPES, "delete"))
     keyed = ch.select(
-        F.when(F.col("type") == "delete", F.col("before.order_id")).otherwise(F.col("after.order_id")).alias("order_id"),
+        F.when(F.col("type") == "delete", F.col("before.order_id"))
+        .otherwise(F.col("after.order_id"))
+        .alias("order_id"),
         F.struct("seq", "type", "after").alias("change"),
         "seq",
     ).where(F.col("order_id").isNotNull())
@@ -189,7 +206,10 @@ def order_state_batch(changes: DataFrame) -> DataFrame:
 
 
 def order_state_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The current order table kept by a stream: each micro-batch upserts the
     orders it changed and withdraws deleted ones."""
@@ -235,7 +255,8 @@ def running_revenue_writer(folder: str):
             "seq", (F.col("running") + offset).cast("decimal(38,2)").alias("running_revenue")
         )
         run.write.mode("overwrite").parquet(f"{folder}/table/batch={batch_id}")
-        total = spark.read.parquet(f"{folder}/table/batch={batch_id}").agg(F.max_by("running_revenue", "seq")).first()[0]
+        written = spark.read.parquet(f"{folder}/table/batch={batch_id}")
+        total = written.agg(F.max_by("running_revenue", "seq")).first()[0]
         if total is None:
             total = carried if carried is not None else 0
         spark.createDataFrame([(total,)], "total decimal(38,2)").write.mode("overwrite").parquet(
@@ -246,7 +267,10 @@ def running_revenue_writer(folder: str):
 
 
 def running_revenue_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Running order revenue as a stream: after every non-delete order change,
     the total of charge so far, continued across micro-batches and restarts."""
@@ -289,7 +313,11 @@ def sum_changelog_stream(rows: DataFrame, key: str, value: str, threshold: int,
     schema = f"change_seq bigint, is_add boolean, {key} {rows.schema[key].dataType.simpleString()}, {out} bigint"
     src = rows.select(F.col(key), "seq", F.col(value).cast("long").alias("value"))
     return src.groupBy(key).applyInPandasWithState(
-        state.sum_changes(threshold, exact, key, out), schema, CHANGELOG_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        state.sum_changes(threshold, exact, key, out),
+        schema,
+        CHANGELOG_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -297,7 +325,10 @@ CHANGELOG_SCHEMA = "change_seq bigint, is_add boolean, word string, frequency bi
 
 
 def word_frequency_over3_changelog_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The words-over-3 retract changelog produced by a stream with keyed state."""
     folder = run_folder(spark, "word_frequency_over3_changelog_stream")
@@ -401,7 +432,10 @@ TOPIC_RECORD_SCHEMA = "seq bigint, key string, value string, partition int"
 
 
 def cdc_orders_to_topic_stream(
-    spark: SparkSession, data_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Publish order changes as keyed, routed envelope records with ``seq``
     beside each value, so readers can drop repeats of an at-least-once sink.
@@ -429,7 +463,8 @@ def sensor_window_totals_stream(lines: DataFrame, size: str = "5 seconds", slide
     agg = readings.withWatermark("arrived_at", "0 seconds").groupBy("sensor_id", w.alias("w")).agg(
         F.sum("count").cast("long").alias("total_count")
     )
-    return agg.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_count")
+    bounds = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
+    return agg.select("sensor_id", *bounds, "total_count")
 
 
 def sensor_rejects_stream(lines: DataFrame) -> DataFrame:
