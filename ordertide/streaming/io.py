@@ -54,18 +54,45 @@ def latest_table_writer(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cols = [c for c in changes.columns if c not in (*keys, "batch")]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("_r"))
+    return last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.batch").alias("batch"))
+
+
+def _changes_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written after the newest compacted snapshot, plus that snapshot."""
+    changes = spark.read.parquet(folder)
+    snapshots = f"{folder}_compacted"
+    if not path_exists(spark, snapshots):
+        return changes
+    stored = spark.read.parquet(snapshots)
+    upto = stored.agg(F.max("upto")).first()[0]
+    base = stored.where(F.col("upto") == upto).drop("upto")
+    return base.unionByName(changes.where(F.col("batch") > upto))
+
+
 def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], live: str | None = None) -> DataFrame:
     """The table kept by :func:`latest_table_writer`: the newest row per key,
     without rows whose ``live`` flag is false."""
-    changes = spark.read.parquet(folder)
-    cols = [c for c in changes.columns if c not in (*keys, "batch")]
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
-    out = last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    out = _latest(_changes_since_snapshot(spark, folder), keys).drop("batch")
     if live:
         out = out.where(F.col(live)).drop(live)
     return out
 
 
+def compact_latest(spark: SparkSession, folder: str, keys: Sequence[str]) -> int | None:
+    """Write the current table as a snapshot that later reads start from, so a
+    long-running stream's reads do not scan every micro-batch folder.  Nothing
+    is deleted; returns the last batch the snapshot covers."""
+    current = _latest(_changes_since_snapshot(spark, folder), keys)
+    upto = current.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    current.write.mode("overwrite").parquet(f"{folder}_compacted/upto={upto}")
+    return upto
+
+
 def run_until_caught_up(writer, checkpoint: str, timeout_s: float | None = None, trigger: dict | None = None):
     """Start a stream with a checkpoint and, with the default trigger, process
     everything available now, then stop.  A later run with the same checkpoint

@@ -270,3 +270,17 @@ def test_page_status_changelog_stream(spark):
     out = landing + "-out"
     io.run_until_caught_up(sj.page_status_topic_values(stream).writeStream.format("parquet").option("path", out), out + "-ckpt")
     assert [json.loads(r.value) for r in spark.read.parquet(out).collect()] == [{"user_id": 1, "page_id": 2, "status": "success"}]
+
+
+def test_compacted_table_reads_the_same(spark):
+    root = tempfile.mkdtemp(prefix="compact-test-")
+    table = os.path.join(root, "table")
+    write = io.latest_table_writer(table)
+    schema = "k string, v bigint, live boolean"
+    write(spark.createDataFrame([("a", 1, True), ("b", 2, True)], schema), 0)
+    write(spark.createDataFrame([("a", 5, True)], schema), 1)
+    assert io.compact_latest(spark, table, ["k"]) == 1
+    write(spark.createDataFrame([("b", 7, False), ("c", 3, True)], schema), 2)
+    assert _rows(io.read_latest(spark, table, ["k"], live="live")) == [("a", 5), ("c", 3)]
+    assert io.compact_latest(spark, table, ["k"]) == 2
+    assert _rows(io.read_latest(spark, table, ["k"], live="live")) == [("a", 5), ("c", 3)]
