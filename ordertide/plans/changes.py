@@ -10,6 +10,7 @@ from ordertide.functions.javahash import java_partition
 from ordertide.functions.times import parse_order_time
 from ordertide.operators.prefix import prefix_aggregate
 from ordertide.operators.topk import bounded_top_k
+from ordertide.session import cut_lineage
 from ordertide.sources import changefeed as cf
 from ordertide.sources.tables import read_table
 
@@ -199,7 +200,8 @@ def order_topic_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     changes so far (an update adds its whole new charge again)."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES))
     amounts = ch.select("seq", F.coalesce(F.col("after.charge"), F.lit(0)).alias("charge"))
-    run = prefix_aggregate(amounts, "charge", "seq", "running")
+    # The parsed amounts feed three branches of the running sum; parse once.
+    run = prefix_aggregate(cut_lineage(amounts), "charge", "seq", "running")
     return run.select("seq", F.round("running", 2).cast("decimal(38,2)").alias("running_revenue"))
 
 
@@ -208,7 +210,7 @@ def order_topic_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     its before charge, so deletes subtract and updates add the difference."""
     ch = _orders(spark, data_dir).where(F.col("type").isin(*cf.CHANGE_TYPES, "delete"))
     delta = F.coalesce(F.col("after.charge"), F.lit(0)) - F.coalesce(F.col("before.charge"), F.lit(0))
-    run = prefix_aggregate(ch.select("seq", delta.alias("delta")), "delta", "seq", "net")
+    run = prefix_aggregate(cut_lineage(ch.select("seq", delta.alias("delta"))), "delta", "seq", "net")
     return run.select("seq", F.col("net").cast("decimal(38,2)").alias("net_revenue"))
 
 

@@ -13,6 +13,7 @@ from ordertide.operators.changelog import sum_changelog
 from ordertide.operators.copies import drop_copies
 from ordertide.operators.prefix import prefix_aggregate
 from ordertide.operators.search import insertion_rank, position_lookup
+from ordertide.session import cut_lineage
 from ordertide.sources import text_lines as tl
 from ordertide.sources.tables import read_table, table_path
 
@@ -127,6 +128,8 @@ def _daily_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_message_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and UTC day, the day's cumulative sum at every fourth message."""
     kept = _daily_with_lateness(spark, data_dir).where(~F.col("late")).withColumn("day", utc_day_of_millis("ts_ms"))
+    # The watermark pass feeds three branches of the running sum; write it once.
+    kept = cut_lineage(kept.select("seq", "daily", "day", "message"))
     return win.count_triggered_running_sum(kept, ["daily", "day"], "seq", "message", MESSAGES_PER_FIRING)
 
 

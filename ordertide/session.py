@@ -52,3 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the
+    written copy.  Used where a costly intermediate (parsed JSON, a watermark
+    pass) feeds several branches of the next step, which would otherwise
+    recompute it; the copy survives the loss of any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
