@@ -77,3 +77,22 @@ def test_flat_order_conversions(spark):
         (12, 34, None, None, "c", None, None),
         (None, None, 3, 12.5, None, None, "0"),
     ]
+
+
+def test_strict_parse_succeeds_on_well_formed_records(spark, odd_dir, duck_odd):
+    well_formed = """
+      WITH r AS (SELECT "partition", "offset", decode(value) AS v FROM page_visits WHERE value IS NOT NULL)
+      SELECT "partition", "offset",
+             CAST(json_extract(v, '$.user_id') AS BIGINT) AS user_id,
+             CAST(json_extract(v, '$.page_id') AS BIGINT) AS page_id,
+             json_extract_string(v, '$.status') AS status
+      FROM r
+      WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+        AND coalesce(json_type(v, '$.user_id'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+        AND coalesce(json_type(v, '$.page_id'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+        AND coalesce(json_type(v, '$.status'), 'NULL') IN ('VARCHAR', 'NULL')"""
+    want = duck_odd.execute(well_formed).fetchall()
+    keys = spark.createDataFrame([(r[0], r[1]) for r in want], "partition int, offset bigint")
+    records = spark.read.parquet(f"{odd_dir}/page_visits.parquet").join(keys, ["partition", "offset"])
+    got = jobs.page_status(records, strict=True).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
