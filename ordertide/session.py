@@ -54,10 +54,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def cut_lineage(df):
     """Write ``df`` once to the shared checkpoint folder and continue from the
     written copy.  Used where a costly intermediate (parsed JSON, a watermark
     pass) feeds several branches of the next step, which would otherwise
-    recompute it; the copy survives the loss of any executor."""
+    recompute it; the copy survives the loss of any executor.  Without a
+    shared folder the plan is left as it is: the same result, recomputed."""
+    if not has_shared_dir(df.sparkSession):
+        return df
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
