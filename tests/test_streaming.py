@@ -28,10 +28,15 @@ def test_stream_jobs_equal_batch(spark, sf_dir):
 def test_daily_stream_matches_batch_in_one_micro_batch(spark, odd_dir):
     # In a single micro-batch the watermark stays at its start, so no message is
     # late and the stream equals the batch job over all messages kept.
+    from ordertide.functions.times import utc_day_of_millis
+    from ordertide.operators import windows as win
+
     got = _rows(sj.daily_message_count_trigger_stream(spark, odd_dir))
-    assert got
-    want = _rows(batch.daily_message_count_trigger(spark, odd_dir))
-    assert set(want) <= set(got) or len(got) >= len(want)
+    messages = spark.read.parquet(f"{odd_dir}/daily_messages.parquet").select("seq", "daily", "message", "ts_ms").distinct()
+    every = win.count_triggered_running_sum(
+        messages.withColumn("day", utc_day_of_millis("ts_ms")), ["daily", "day"], "seq", "message", 4
+    )
+    assert got and got == _rows(every.select("daily", "day", "firing", "last_seq", "running_sum"))
 
 
 def _chunks(src: str, folder: str, n: int, name: str):
