@@ -289,3 +289,14 @@ def test_compacted_table_reads_the_same(spark):
     assert _rows(io.read_latest(spark, table, ["k"], live="live")) == [("a", 5), ("c", 3)]
     assert io.compact_latest(spark, table, ["k"]) == 2
     assert _rows(io.read_latest(spark, table, ["k"], live="live")) == [("a", 5), ("c", 3)]
+
+
+def test_equals2_changelog_stream_equals_batch(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="stream-test-")
+    _chunks(f"{odd_dir}/word_counts.parquet", landing, 4, "word_counts")
+    words = io.table_stream(spark, landing, "word_counts", max_files_per_trigger=1)
+    stream = sj.sum_changelog_stream(words, "word", "frequency", 2, True, "frequency")
+    out = landing + "-out"
+    io.run_until_caught_up(stream.writeStream.format("parquet").option("path", out), out + "-ckpt")
+    got = _rows(spark.read.schema(sj.CHANGELOG_SCHEMA).parquet(out))
+    assert got == _rows(batch.word_frequency_equals2_changelog(spark, odd_dir))
