@@ -4,11 +4,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe
+from ordertide.llm import byte_bpe, exact_copies
 from ordertide.sources.tables import read_table
 
 
@@ -27,3 +28,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with the same text stays; the texts are
+    left in an index of their own, against which later data can be compared."""
+    index = f"text_index_{uuid.uuid4().hex}"
+    rows = exact_copies.deduplicate(read_table(spark, data_dir, "documents"), index)
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
