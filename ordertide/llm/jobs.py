@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies
+from ordertide.llm import byte_bpe, exact_copies, simhash
 from ordertide.sources.tables import read_table
 
 
@@ -36,3 +36,9 @@ def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     index = f"text_index_{uuid.uuid4().hex}"
     rows = exact_copies.deduplicate(read_table(spark, data_dir, "documents"), index)
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document: 3-word shingles, up to 2 different bits."""
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, bits=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
