@@ -6,10 +6,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, simhash
+from ordertide.llm import byte_bpe, exact_copies, language, simhash
 from ordertide.sources.tables import read_table
 
 
@@ -42,3 +42,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document: 3-word shingles, up to 2 different bits."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fold(folds: int) -> Column:
+    """A fixed part of the documents, by the checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", (_fold(4) == 2).alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    found = language.identify(docs.drop("lang"), model)
+    return found.select("doc_id", "held_out", F.col("prediction.language").alias("lang_pred"), "prediction.score")
