@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, simhash
+from ordertide.llm import byte_bpe, exact_copies, language, simhash, toxicity
 from ordertide.sources.tables import read_table
 
 
@@ -55,3 +55,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~F.col("held_out")))
     found = language.identify(docs.drop("lang"), model)
     return found.select("doc_id", "held_out", F.col("prediction.language").alias("lang_pred"), "prediction.score")
+
+
+#: A text is called toxic from this score on.
+TOXIC = 0.7
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels of two thirds of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(_fold(3) != 1))
+    scored = toxicity.score(docs, model)
+    return scored.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))

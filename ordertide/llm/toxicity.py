@@ -13,9 +13,13 @@ is a hint.  Three steps turn many such voters into one score:
 3. A linear classifier over the voters is trained on those probabilities and scores
    every text, to its last word.
 
-The model is fitted on a sample of ``SAMPLE`` texts at most, which is all that
-reaches the driver (as lists of voter numbers).  A text in many copies, or nearly
-so, counts as one, as its other words would look toxic too.
+The model is fitted on a sample of about ``SAMPLE`` labelled texts.  Only the voters
+that fired reach the driver, once for each combination of them.  A text in many
+copies, or nearly so, counts as one, as its other words would look toxic too.
+
+Results for odd input: null and empty texts get the score of a text without a
+vote, which is low; labels other than 0 and 1 are ignored, and an id with both
+counts as toxic; without any labels the common insults are the only voters.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ordertide.session import cut_lineage
 
-#: Labelled texts to fit on, and voters, at most.
+#: Labelled texts to fit on, drawn by the hash of their id, and voters, at most.
 SAMPLE = 20_000
 MAX_VOTERS = 300
 
@@ -47,6 +51,9 @@ STEMS = (4, 5, 6)
 MIN_LIFT = 20
 MIN_SHARE = 0.01
 
+#: Voters below this correlation count as independent; smaller values are mostly noise of the sample.
+CORRELATED = 0.3
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -65,13 +72,18 @@ def _stem(n: int):
     return lambda word: F.concat(F.substring(word, 1, n), F.lit("*"))
 
 
-def sample(labelled: DataFrame, size: int) -> DataFrame:
-    """About ``size`` of the labelled texts (columns ``text`` and ``toxic``), near copies once, with their ``terms``."""
-    share = min(1.0, size / max(labelled.count(), 1))
-    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("toxic", terms(F.col("text")).alias("terms"))
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``toxic`` and the ``terms`` of about ``size`` labelled texts, near copies once.
+
+    The labels are drawn before the texts are read, so the join sends no text over the network."""
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "toxic")
+    share = min(1.0, size / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).groupBy("id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(drawn), "id")
+    some = texts.select("toxic", terms(F.col("text")).alias("terms"))
     # texts with the same least word by each of four orders have nearly the same words
     least = [F.array_min(F.transform("terms", _hash(seed))) for seed in range(4)]
-    return some.dropDuplicates(["terms"]).withColumn("likeness", F.array(*least)).dropDuplicates(["likeness"]).drop("likeness")
+    return some.withColumn("likeness", F.array(*least)).dropDuplicates(["likeness"]).drop("likeness")
 
 
 def _hash(seed: int):
@@ -88,36 +100,40 @@ def find_voters(texts: DataFrame) -> list[str]:
     return sorted({*INSULTS, *(row.term for row in chosen.select("term").collect())})
 
 
-def label_model(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
-    """The probability that each text is toxic, from its votes (texts x voters, 0 or 1).
+def label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
+    """The probability that a text is toxic, for each combination of votes (a row of 0 and 1 per
+    combination, a column per voter) and the number of texts that have it.
 
     A voter that doesn't fire abstains.  Without any vote the probability is low.
     """
-    belief = np.where(votes.any(axis=1), 0.9, prior / 10)
+    silent = ~votes.any(axis=1)
+    belief = np.where(silent, prior / 10, 0.9)
     for _ in range(rounds):
-        weight = np.stack([belief, 1 - belief])
+        weight = np.stack([belief, 1 - belief]) * counts
         rates = (weight @ votes + 0.5) / (weight.sum(axis=1, keepdims=True) + 10)
         # correlation of the voters among texts of one class, averaged over both
         shared = np.zeros((votes.shape[1], votes.shape[1]))
         for w, rate in zip(weight, rates):
             joint = (votes * w[:, None]).T @ votes / max(w.sum(), 1)
             spread = np.sqrt(rate * (1 - rate))
-            shared += w.sum() / len(votes) * (joint - np.outer(rate, rate)) / np.outer(spread, spread)
-        alone = 1 / np.clip(shared.clip(0, 1).sum(axis=0) - shared.clip(0, 1).diagonal() + 1, 1, None)
-        logit = np.log(prior / (1 - prior)) + votes @ (alone * np.log(rates[0] / rates[1]))
-        logit[~votes.any(axis=1)] = np.log(prior / 10)
+            shared += w.sum() / counts.sum() * (joint - np.outer(rate, rate)) / np.outer(spread, spread)
+        shared[shared < CORRELATED] = 0
+        np.fill_diagonal(shared, 1)
+        logit = np.log(prior / (1 - prior)) + votes @ (np.log(rates[0] / rates[1]) / shared.sum(axis=0))
+        logit[silent] = np.log(prior / 10)
         belief = 1 / (1 + np.exp(-logit.clip(-30, 30)))
     return belief
 
 
-def linear_classifier(votes: np.ndarray, belief: np.ndarray, rounds: int = 40, decay: float = 0.3) -> tuple[np.ndarray, float]:
+def linear_classifier(votes: np.ndarray, counts: np.ndarray, belief: np.ndarray, rounds: int = 40, decay: float = 0.03) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic regression on uncertain labels, by Newton's method."""
     x = np.hstack([votes, np.ones((len(votes), 1))])
     w = np.zeros(x.shape[1])
     ridge = np.diag([decay] * votes.shape[1] + [1e-3])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge, x.T @ (p - belief) + ridge @ w)
+        curve = (x * (counts * (p * (1 - p) + 1e-6))[:, None]).T @ x
+        step = np.linalg.solve(curve + ridge, x.T @ (counts * (p - belief)) + ridge @ w)
         w -= step
         if abs(step).max() < 1e-6:
             break
@@ -139,27 +155,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def train(labelled: DataFrame, size: int = SAMPLE) -> ToxicityModel:
-    """Fit on texts (column ``text``) with a label ``toxic`` of 0 or 1; rows that lack either are left out."""
-    texts = cut_lineage(sample(labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)"), size))
+def train(docs: DataFrame, labels: DataFrame, size: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Fit on the texts of ``docs`` for which ``labels`` has ``toxic`` (0 or 1) under the same id."""
+    texts = cut_lineage(labelled_sample(docs, labels, size, id_col, text_col))
     voters = find_voters(texts)
-    known = F.array_intersect("terms", F.array(*map(F.lit, voters)))
-    rows = texts.select("toxic", known.alias("fired")).collect()
+    fired = F.array_sort(F.array_intersect("terms", F.array(*map(F.lit, voters))))
+    rows = texts.groupBy(fired.alias("fired")).agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
     number = {term: i for i, term in enumerate(voters)}
-    votes = np.zeros((len(rows) + 1, len(voters)))  # and a text that says nothing
+    votes, counts = np.zeros((len(rows) + 1, len(voters))), np.array([row.n for row in rows] + [1])  # and a text that says nothing
     for i, row in enumerate(rows):
         votes[i, [number[term] for term in row.fired]] = 1
-    prior = float(np.clip(np.mean([row.toxic for row in rows] or [0.1]), 0.01, 0.5))
-    weights, offset = linear_classifier(votes, label_model(votes, prior))
+    prior = float(np.clip(sum(row.toxic for row in rows) / counts.sum(), 0.01, 0.5))
+    weights, offset = linear_classifier(votes, counts, label_model(votes, counts, prior))
     return ToxicityModel(dict(zip(voters, weights.tolist())), offset)
 
 
-def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Column:
-    """The probability that a text is toxic; null and empty texts get that of a text without a vote."""
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``toxicity``, the probability that the text is toxic."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
-    return of(docs[text_col])
+    return docs.withColumn("toxicity", of(F.col(text_col)))
