@@ -34,6 +34,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.expressions import let
+
 #: White space as Unicode defines it, which is what the split pattern means by \s.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
@@ -57,11 +59,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _rank_literal(ranks: dict[bytes, int], size: int) -> Column:
     """The ranks as one literal: small maps from a token (a character per byte) to its
     rank, chosen by the token's checksum, as Spark finds a key in a map by scanning it."""
@@ -96,9 +93,9 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
             def merge(parts: Column) -> Column:
                 # the rank in the high digits and the place in the low ones: the least is the first pair to merge
                 pairs = F.transform(parts, lambda a, i: rank(F.concat(a, F.get(parts, i + 1))) * LONG_WORD + i)
-                return _let(F.array_min(pairs), lambda first: F.when(first.isNull(), state).otherwise(
+                return let(F.array_min(pairs), lambda first: F.when(first.isNull(), state).otherwise(
                     join_pair(state, F.get(parts, first % LONG_WORD), F.get(parts, first % LONG_WORD + 1))))
-            return _let(pieces(state), merge)
+            return let(pieces(state), merge)
 
         letters = F.split(word, "")
         start = F.concat(F.lit(BAR), F.array_join(letters, BAR + BAR), F.lit(BAR))
@@ -106,7 +103,7 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
         return F.when(F.length(word) <= LONG_WORD, folded)
 
     as_bytes = lambda word: F.decode(word.cast("binary"), "ISO-8859-1")
-    return _let(_rank_literal(ranks, size), lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
+    return let(_rank_literal(ranks, size), lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -215,4 +212,4 @@ def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     for token, rank in ranks.items():
         by_id[rank] = token.hex()
     literal = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
-    return F.unhex(_let(literal, lambda pieces: F.array_join(F.transform(token_ids, lambda i: F.get(pieces, i)), "")))
+    return F.unhex(let(literal, lambda pieces: F.array_join(F.transform(token_ids, lambda i: F.get(pieces, i)), "")))

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, quality, simhash, toxicity
 from ordertide.sources.tables import read_table
 
 
@@ -68,3 +68,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, model)
     return scored.select(
         "doc_id", (_fold(3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, the bits of the quality rules that it fails, and the verdict of the newest policy."""
+    rows = quality.ledger(read_table(spark, data_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = [(~quality.passes(quality.POLICIES["v1"])).alias("base_failed"), quality.passes(quality.POLICIES["v3"]).alias("kept")]
+    return rows.select(*first, *verdicts, *[c for c in rows.columns if c not in first])
