@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, quality, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, quality, repeated_lines, simhash, toxicity
 from ordertide.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = [(~quality.passes(quality.POLICIES["v1"])).alias("base_failed"), quality.passes(quality.POLICIES["v3"]).alias("kept")]
     return rows.select(*first, *verdicts, *[c for c in rows.columns if c not in first])
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that an earlier one has, and the numbers of the removed lines."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
