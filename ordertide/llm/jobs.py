@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, quality, repeated_lines, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, mixing, quality, repeated_lines, simhash, toxicity
+from ordertide.llm.expressions import BLANKS
+from ordertide.session import cut_lineage
 from ordertide.sources.tables import read_table
 
 
@@ -81,3 +83,55 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that an earlier one has, and the numbers of the removed lines."""
     return repeated_lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+#: The mix of a training set: shares follow the size of each source, language and topic to these powers.
+MIX = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+
+#: The share of all tokens that is drawn.
+DRAWN = 0.8
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents drawn for the training mix."""
+    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.kind_of_text(F.coalesce("text", F.lit("")))}
+    return mixing.sample(docs, columns, MIX, DRAWN)
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for the training mix, each with its source, language, topic and probability."""
+    return mixed(read_table(spark, data_dir, "documents")).select("doc_id", "mix.*")
+
+
+# The stages of the corpus pipeline: each takes the session, the documents so far and the folder of
+# tables, and returns the documents it keeps with their columns; the last returns their token ids.
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Without the documents that the toxicity model rejects."""
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Without runs of lines that an earlier document has; a document that has no word left goes with them."""
+    rows = repeated_lines.remove_repeated_lines(docs)
+    rows = rows.where(F.col("removed_lines").isNull() | (F.btrim("text", F.lit(BLANKS)) != ""))
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the least id.  Those without an id stay."""
+    groups = simhash.near_duplicates(docs, shingle_words=3, bits=2)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(cut_lineage(copies).hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents drawn for the training mix."""
+    return mixed(docs).select(*docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The token ids of each document."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(rank_file()))
