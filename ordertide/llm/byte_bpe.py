@@ -90,17 +90,20 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
             return F.replace(state, F.concat(bar, a, bar, bar, b, bar), F.concat(bar, a, b, bar))
 
         def step(state: Column, _: Column) -> Column:
+            bar = F.lit(BAR)
+
             def merge(parts: Column) -> Column:
                 # the rank in the high digits and the place in the low ones: the least is the first pair to merge
                 pairs = F.transform(parts, lambda a, i: rank(F.concat(a, F.get(parts, i + 1))) * LONG_WORD + i)
-                return let(F.array_min(pairs), lambda first: F.when(first.isNull(), state).otherwise(
+                return let(F.array_min(pairs), lambda first: F.when(first.isNull(), F.btrim(state, bar)).otherwise(
                     join_pair(state, F.get(parts, first % LONG_WORD), F.get(parts, first % LONG_WORD + 1))))
-            return let(pieces(state), merge)
+            return F.when(F.startswith(state, bar), let(pieces(state), merge)).otherwise(state)
 
         letters = F.split(word, "")
         start = F.concat(F.lit(BAR), F.array_join(letters, BAR + BAR), F.lit(BAR))
         folded = F.aggregate(letters, start, step, lambda state: F.transform(pieces(state), rank))
-        return F.when(F.length(word) <= LONG_WORD, folded)
+        whole = rank(word)
+        return F.when(whole.isNotNull(), F.array(whole)).when(F.length(word) <= LONG_WORD, folded)
 
     as_bytes = lambda word: F.decode(word.cast("binary"), "ISO-8859-1")
     return let(_rank_literal(ranks, size), lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
@@ -190,7 +193,7 @@ def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 64 << 20
 ) -> DataFrame:
     """Token ids of every text: the id column and ``token_ids`` (array of int)."""
     id_type = docs.schema[id_col].dataType.simpleString()
