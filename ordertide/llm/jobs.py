@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, main_text, mixing, quality, repeated_lines, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, licenses, main_text, mixing, quality, repeated_lines, simhash, toxicity
 from ordertide.llm.expressions import BLANKS
 from ordertide.session import cut_lineage
 from ordertide.sources.tables import read_table
@@ -141,3 +141,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text.extracted(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document that has any."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
