@@ -21,11 +21,18 @@ from pyspark.sql import functions as F
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # JSON whitespace that may precede the opening brace of an object.
 _JSON_SPACE = " \t\n\r"
+# Follows a text that is checked to be one whole JSON value.
+_END = 982451653
 
 
 def parse_value(text: Column) -> Column:
-    """VARIANT of a JSON text, null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, null when the text is null or not valid JSON.
+
+    The parser stops at the end of the first value.  So the text is read as the
+    first of two elements: what follows it would hide or move the second."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(str(_END))) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

@@ -23,7 +23,7 @@ JOBS: dict[str, Job] = {
         [
             "order_change_dedup", "cdc_envelope_normalise", "cdc_table_filter", "cdc_drop_deletes",
             "cdc_order_after_image", "cdc_record_key", "scene_partition_routing", "cdc_orders_to_topic",
-            "cdc_envelope_flatten", "order_current_state_upsert", "order_rows_to_database",
+            "cdc_envelope_flatten", "order_current_state_upsert", "order_state_at_cutover", "order_rows_to_database",
             "order_top10_newest", "order_topic_running_revenue", "order_topic_net_revenue",
             "order_topic_sliding_customer_revenue",
         ],
@@ -39,7 +39,7 @@ JOBS: dict[str, Job] = {
     **_public_jobs(
         streams,
         [
-            "sensor_line_parse", "sensor_line_rejects", "sensor_tumbling_totals", "sensor_sliding_time_totals",
+            "sensor_line_parse", "sensor_line_rejects", "sensor_reject_counts", "sensor_tumbling_totals", "sensor_sliding_time_totals",
             "sensor_count_window_totals", "sensor_sliding_count_totals", "timed_order_watermark",
             "timed_order_window_stats", "timed_order_late_rows", "daily_message_count_trigger",
             "daily_message_late_rows", "running_quantity_total", "running_quantity_by_category",

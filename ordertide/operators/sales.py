@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ordertide.operators.copies import drop_copies
 from ordertide.functions.times import format_local_seconds, local_day, local_day_end_seconds
 
-# Prices are whole cents; summing them as decimals keeps totals exact and
-# independent of the order in which partial sums are merged.
-MONEY = "decimal(12,2)"
+# Summing prices as decimals keeps totals exact and independent of the order in
+# which partial sums are merged; twelve places keep fractions of a cent.
+MONEY = "decimal(28,12)"
 
 
 def unique_sales(sales: DataFrame) -> DataFrame:

@@ -172,6 +172,24 @@ def orders_after_cutover(snapshot: DataFrame, raw: DataFrame, cutover_seq: int)
     return _last_change_per_order(snap.unionByName(later))
 
 
+def state_after_snapshot(snapshot: DataFrame, raw: DataFrame) -> DataFrame:
+    """The order table from a typed snapshot, which says in ``cutover_seq`` up to where it
+    holds the changes, and the later changes.  ``last_seq`` is null for rows of the snapshot."""
+    cutover = snapshot.agg(F.max("cutover_seq")).first()[0]
+    changes = _keyed_order_changes(raw)
+    if cutover is not None:
+        changes = changes.where(F.col("seq") > cutover)
+    changes = cut_lineage(changes)
+    changed = changes.select(F.col("oid").alias("order_id")).distinct()
+    kept = snapshot.select(*cf.ORDER_FIELDS, F.lit(None).cast("long").alias("last_seq")).join(changed, "order_id", "left_anti")
+    return kept.unionByName(_last_change_per_order(changes))
+
+
+def order_state_at_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders, handed over from the table's snapshot to the change log."""
+    return state_after_snapshot(read_table(spark, data_dir, "order_snapshot"), _raw(spark, data_dir))
+
+
 def order_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every live order after the snapshot and all changes."""
     return current_orders(_raw(spark, data_dir))

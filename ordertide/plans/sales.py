@@ -11,7 +11,7 @@ from ordertide.sources.tables import read_table
 CATEGORY_DAY_TOTALS_SQL = """
 WITH s AS (SELECT DISTINCT ON (seq) * FROM category_sales)
 SELECT CAST(timezone('Etc/GMT-8', sold_at) AS DATE) AS day, category,
-       CAST(SUM(CAST(price AS DECIMAL(12,2))) AS DOUBLE) AS total_price,
+       CAST(SUM(CAST(price AS DECIMAL(28,12))) AS DOUBLE) AS total_price,
        COUNT(*) AS sale_count
 FROM s GROUP BY 1, 2
 """
@@ -19,7 +19,7 @@ FROM s GROUP BY 1, 2
 DAY_TOTAL_SALES_SQL = """
 WITH s AS (SELECT DISTINCT ON (seq) * FROM category_sales)
 SELECT CAST(timezone('Etc/GMT-8', sold_at) AS DATE) AS day,
-       CAST(SUM(CAST(price AS DECIMAL(12,2))) AS DOUBLE) AS day_total,
+       CAST(SUM(CAST(price AS DECIMAL(28,12))) AS DOUBLE) AS day_total,
        COUNT(*) AS sale_count
 FROM s GROUP BY 1
 """
@@ -28,7 +28,7 @@ CATEGORY_DAY_TOP3_SQL = """
 WITH s AS (SELECT DISTINCT ON (seq) * FROM category_sales),
 c AS (
   SELECT CAST(timezone('Etc/GMT-8', sold_at) AS DATE) AS day, category,
-         SUM(CAST(price AS DECIMAL(12,2))) AS t
+         SUM(CAST(price AS DECIMAL(28,12))) AS t
   FROM s GROUP BY 1, 2),
 r AS (
   SELECT day, category, t, SUM(t) OVER (PARTITION BY day) AS day_t,
@@ -43,7 +43,7 @@ CATEGORY_DAY_DASHBOARD_SQL = """
 WITH s AS (
   SELECT category, CAST(timezone('Etc/GMT-8', sold_at) AS DATE) AS day,
          CAST(floor(epoch_us(sold_at) / 1000000) AS BIGINT) + 1 AS tick,
-         CAST(price AS DECIMAL(12,2)) AS price
+         CAST(price AS DECIMAL(28,12)) AS price
   FROM (SELECT DISTINCT ON (seq) * FROM category_sales)),
 p AS (SELECT category, day, tick, SUM(price) AS amount FROM s GROUP BY 1, 2, 3),
 spans AS (
@@ -55,7 +55,7 @@ t AS (
   SELECT category, day, unnest(range(first_tick, last_tick + 1)) AS tick
   FROM spans WHERE first_tick <= last_tick),
 b AS (
-  SELECT category, day, tick, 1 AS is_tick, CAST(NULL AS DECIMAL(38,2)) AS amount FROM t
+  SELECT category, day, tick, 1 AS is_tick, CAST(NULL AS DECIMAL(38,12)) AS amount FROM t
   UNION ALL
   SELECT category, day, tick, 0 AS is_tick, amount FROM p),
 r AS (

@@ -29,6 +29,14 @@ def sensor_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.parse_sensor_lines(_sensor_lines(spark, data_dir)).select("seq", "sensor_id", "count", "rejected")
 
 
+def sensor_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected sensor lines per hour and reason, from the live sensors and the gateways' backlog."""
+    lines = [read_table(spark, data_dir, name).select("line", "arrived_at") for name in ("sensor_lines", "sensor_backlog")]
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("arrived_at") / 3600) * 3600)
+    reasons = lines[0].unionByName(lines[1]).select(hour.alias("hour"), tl.reject_reason(F.col("line")).alias("reason"))
+    return reasons.where("reason is not null").groupBy("hour", "reason").agg(F.count("*").alias("line_count"))
+
+
 def sensor_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of malformed sensor lines."""
     return tl.sensor_rejects(_sensor_lines(spark, data_dir))
@@ -193,9 +201,9 @@ def word_frequency_equals2_changelog(spark: SparkSession, data_dir: str) -> Data
 def filter_union(orders: DataFrame) -> DataFrame:
     """Stream A orders with amount above 2, and, duplicates kept, stream B
     orders with amount below 2."""
-    a = orders.where((F.col("stream") == "A") & (F.col("amount") > 2))
-    b = orders.where((F.col("stream") == "B") & (F.col("amount") < 2))
-    return a.unionByName(b)
+    # no order is in both streams, so one pass gives the rows of their union
+    return orders.where(
+        ((F.col("stream") == "A") & (F.col("amount") > 2)) | ((F.col("stream") == "B") & (F.col("amount") < 2)))
 
 
 def product_order_filter_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,14 +87,8 @@ def page_status(records: DataFrame, strict: bool) -> DataFrame:
         & jf.integer_ok(v, "page_id")
         & jf.text_ok(v, "status")
     )
-    msg = "malformed page-status record"
-    return df.select(
-        tp.fail_unless(ok, msg, F.col("partition")).alias("partition"),
-        tp.fail_unless(ok, msg, F.col("offset")).alias("offset"),
-        user_id.alias("user_id"),
-        page_id.alias("page_id"),
-        tp.fail_unless(ok, msg, status).alias("status"),
-    )
+    checked = tp.fail_unless(df, ok, "malformed page-status record")
+    return checked.select("partition", "offset", user_id.alias("user_id"), page_id.alias("page_id"), status.alias("status"))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +96,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_status_strict_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page-status topic as a typed table; fails on any malformed record."""
-    return page_status(_pages(spark, data_dir), strict=True)
+    """The checked page-status topic as a typed table; fails on any malformed record."""
+    return page_status(read_table(spark, data_dir, "page_results"), strict=True)
 
 
 def page_status_success_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +107,7 @@ def page_status_success_lenient(spark: SparkSession, data_dir: str) -> DataFrame
 
 def page_status_success_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly read successful page-status records as an insert-only changelog."""
-    kept = page_status(_pages(spark, data_dir), strict=True).where(F.col("status") == "success")
+    kept = page_status(read_table(spark, data_dir, "page_results"), strict=True).where(F.col("status") == "success")
     return kept.select("partition", "offset", F.lit(True).alias("is_add"), "user_id", "page_id", "status")
 
 

@@ -75,7 +75,7 @@ def live_changes(raw: DataFrame, tables: Iterable[str] | None = None, drop_copie
     ``database.table`` names (exact case).
 
     Copies are dropped on the raw records, before any JSON is parsed.  A stream
-    passes ``drop_copies=False`` after dropping copies within its watermark,
+    passes ``drop_copies=False`` after dropping copies by ``seq``,
     since a plain ``DISTINCT`` on a stream would keep every record in state."""
     df = raw.select("seq", "topic", "value", "captured_at")
     if drop_copies:

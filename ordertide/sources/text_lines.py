@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# A count: an optional sign and ASCII digits, with nothing after them, not even a line break.
+_COUNT = r"^[+-]?[0-9]+\z"
+
+
 def read_lines_stream(
     spark: SparkSession, folder: str | None = None, host: str | None = None, port: int | None = None
 ) -> DataFrame:
@@ -31,7 +35,7 @@ def sensor_count_of(line: Column) -> Column:
     fields exactly when the second field is non-empty; the count must be an
     optional sign followed by ASCII digits and fit a 32-bit int."""
     second = F.get(_fields(line), 1)
-    return F.when(second.rlike(r"^[+-]?[0-9]+$"), second.try_cast("int"))
+    return F.when(second.rlike(_COUNT), second.try_cast("int"))
 
 
 def parse_sensor_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -51,6 +55,16 @@ def sensor_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     return parse_sensor_lines(lines, line).where(~F.col("rejected")).drop("rejected")
 
 
+def reject_reason(line: Column) -> Column:
+    """Why a line does not parse: ``too_few_fields``, ``bad_count`` or ``overflow``; null when it does."""
+    number = F.get(_fields(line), 1).rlike(_COUNT)
+    return (
+        F.when(line.rlike(r"^[^,]*,*\z"), "too_few_fields")
+        .when(~number, "bad_count")
+        .when(sensor_count_of(line).isNull(), "overflow")
+    )
+
+
 def sensor_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """The quarantine: lines that do not parse, with their ``seq`` and text."""
     return parse_sensor_lines(lines, line).where(F.col("rejected")).select("seq", line)

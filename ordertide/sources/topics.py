@@ -35,12 +35,13 @@ def lenient_records(records: DataFrame) -> DataFrame:
     return with_parsed_value(records).where(F.col("_is_object"))
 
 
-def fail_unless(ok: Column, message: str, value: Column) -> Column:
-    """``value``, or a runtime error when ``ok`` is false.
+def fail_unless(records: DataFrame, ok: Column, message: str) -> DataFrame:
+    """``records``, or a runtime error when ``ok`` is false for one of them.
 
-    A strict reader attaches this to the columns every consumer evaluates, so a
-    malformed record fails the job even when a later filter would drop it."""
-    return F.when(~ok, F.raise_error(F.lit(message))).otherwise(value)
+    The check is a filter, so it runs whichever columns are read.  The row number keeps
+    Spark from moving it before an earlier join or after a later filter, which
+    would check other records than these."""
+    return records.where(F.when(ok, F.monotonically_increasing_id() >= 0).otherwise(F.raise_error(F.lit(message)).cast("boolean")))
 
 
 def records_from(records: DataFrame, start: str) -> DataFrame:

@@ -31,8 +31,8 @@ ENVELOPE_DDL = (
 
 def publish_order_changes(changes: DataFrame) -> DataFrame:
     """Topic records ``seq, key, value, partition`` of a stream of captured
-    change records, copies dropped within a ten-minute horizon."""
-    unique = changes.withWatermark("captured_at", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
+    change records, each log position once."""
+    unique = changes.dropDuplicates(["seq"])
     return orders_topic_records(unique, drop_copies=False)
 
 

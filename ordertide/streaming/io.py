@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A table's Parquet files as a stream.  New files landing in ``data_dir``
-    whose name matches the table are picked up as they arrive."""
+    """A table's Parquet files as a stream: those of the folder ``<name>.parquet``,
+    or files in ``data_dir`` whose name matches the table.  New files are picked up
+    as they arrive."""
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, folder):
+        return folder_stream(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger)
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
@@ -37,6 +41,13 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on the (possibly remote) file system is a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -54,9 +65,9 @@ def latest_table_writer(folder: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _latest(changes: DataFrame, keys: Sequence[str], newest: str | None = None) -> DataFrame:
     cols = [c for c in changes.columns if c not in (*keys, "batch")]
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch"), "batch").alias("_r"))
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch"), F.struct(*filter(None, [newest, "batch"]))).alias("_r"))
     return last.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.batch").alias("batch"))
 
 
@@ -72,20 +83,22 @@ def _changes_since_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return base.unionByName(changes.where(F.col("batch") > upto))
 
 
-def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], live: str | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], live: str | None = None, newest: str | None = None) -> DataFrame:
     """The table kept by :func:`latest_table_writer`: the newest row per key,
-    without rows whose ``live`` flag is false."""
-    out = _latest(_changes_since_snapshot(spark, folder), keys).drop("batch")
+    without rows whose ``live`` flag is false.  The newest row has the greatest
+    ``newest`` column, so that rows may arrive out of order; without one it is
+    that of the last micro-batch."""
+    out = _latest(_changes_since_snapshot(spark, folder), keys, newest).drop("batch")
     if live:
         out = out.where(F.col(live)).drop(live)
     return out
 
 
-def compact_latest(spark: SparkSession, folder: str, keys: Sequence[str]) -> int | None:
+def compact_latest(spark: SparkSession, folder: str, keys: Sequence[str], newest: str | None = None) -> int | None:
     """Write the current table as a snapshot that later reads start from, so a
     long-running stream's reads do not scan every micro-batch folder.  Nothing
     is deleted; returns the last batch the snapshot covers."""
-    current = _latest(_changes_since_snapshot(spark, folder), keys)
+    current = _latest(_changes_since_snapshot(spark, folder), keys, newest)
     upto = current.agg(F.max("batch")).first()[0]
     if upto is None:
         return None

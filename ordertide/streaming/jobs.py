@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ordertide.functions.times import local_day
+from ordertide.operators.sales import MONEY
 from ordertide.session import run_folder
 from ordertide.sources import text_lines as tl
 from ordertide.streaming import io, state
 
-# How far behind the newest sale a redelivered copy may still arrive and be
-# recognised as a copy.
 # Files per micro-batch when a table is replayed as a stream.  It bounds how
 # many rows one key brings into a keyed-state function in one micro-batch
 # (Kafka sources bound it with maxOffsetsPerTrigger instead).
 FILES_PER_TRIGGER = 64
 
-SALE_COPY_HORIZON = "10 minutes"
-CHANGE_COPY_HORIZON = "10 minutes"
-MONEY = "decimal(12,2)"
 
 
 # ---------------------------------------------------------------- category totals
@@ -35,7 +31,7 @@ MONEY = "decimal(12,2)"
 def day_totals_stream(sales: DataFrame) -> DataFrame:
     """Running totals per (local day, category) as an update-mode stream.
     Redelivered copies (same ``seq``) are dropped across micro-batches."""
-    unique = sales.withWatermark("sold_at", SALE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    unique = sales.dropDuplicates(["seq"])
     return unique.groupBy(local_day("sold_at").alias("day"), "category").agg(
         F.sum(F.col("price").cast(MONEY)).cast("double").alias("total_price"),
         F.count(F.lit(1)).alias("sale_count"),
@@ -121,9 +117,10 @@ def daily_count_trigger_stream(messages: DataFrame, delay: str = "3 seconds") ->
     event-time watermark trailing the newest message by ``delay``.  A key's
     state holds only its open days; a day is dropped once the watermark passes
     its end, and later messages for it are dropped as late."""
-    timed = messages.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
-    unique = timed.dropDuplicatesWithinWatermark(["seq"])
-    return unique.select("daily", "seq", "ts_ms", "message", "event_time").groupBy("daily").applyInPandasWithState(
+    # copies go before the watermark, which would drop a late message of an open day with them
+    unique = messages.dropDuplicates(["seq"])
+    timed = unique.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", delay)
+    return timed.select("daily", "seq", "ts_ms", "message", "event_time").groupBy("daily").applyInPandasWithState(
         state.daily_firings, DAILY_FIRING_SCHEMA, DAILY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -220,7 +217,7 @@ def order_state_stream(
     live = raw.where(F.col("value").isNotNull()).where(
         F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
     )
-    live = live.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    live = live.dropDuplicates(["seq"])
     table = f"{folder}/table"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -228,7 +225,7 @@ def order_state_stream(
 
     writer = live.writeStream.foreachBatch(upsert)
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
-    state = io.read_latest(spark, table, ["order_id"], live="live")
+    state = io.read_latest(spark, table, ["order_id"], live="live", newest="last_seq")
     return state.select(*cf.ORDER_FIELDS, "last_seq")
 
 
@@ -286,7 +283,7 @@ def running_revenue_stream(
     amounts = cf.with_order_images(ch).where(F.col("type").isin(*cf.CHANGE_TYPES)).select(
         "seq", "captured_at", F.col("after.charge").alias("charge")
     )
-    unique = amounts.withWatermark("captured_at", CHANGE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    unique = amounts.dropDuplicates(["seq"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The writer reads the micro-batch several times; keep it instead of
@@ -382,7 +379,7 @@ def board_refresh_writer(folder: str):
 
 def live_board_stream(sales: DataFrame) -> DataFrame:
     """Changed day totals plus the newest sale time seen, per micro-batch."""
-    unique = sales.withWatermark("sold_at", SALE_COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
+    unique = sales.dropDuplicates(["seq"])
     return unique.groupBy(local_day("sold_at").alias("day"), "category").agg(
         F.sum(F.col("price").cast(MONEY)).cast("double").alias("total_price"),
         F.count(F.lit(1)).alias("sale_count"),
