@@ -34,7 +34,7 @@ def test_held_out_accuracy(model):
 
 
 def test_words_unseen_in_training_share_a_beginning(model):
-    assert model.score("the river zargelot") > 10 * model.score("the river argelot")
+    assert model.score("the river zargelot and the blorkhouse") >= 0.7 > model.score("the river argelot and the workhouse")
 
 
 def test_odd_rows(spark, model):
