@@ -7,9 +7,11 @@ opposite.  Each page becomes a small tree of its block elements:
    adverts, comments, ...) are left out, by their tag, class, id or role.
 2. Every other element gets its density: characters per tag, raised where little of
    the text is linked and lowered where much is, compared with the page as a whole.
-3. The element with the greatest sum of its children's densities holds the article.
-   The least density on its path up to the body is the threshold: other elements at
-   least as dense and with as long a text as the article's shortest part belong to it.
+3. The element with the greatest sum of its children's densities is the heart of the
+   article, which is all of the outermost ``main`` or ``article`` around it, or of the
+   body if there is none: every section and title, long or short, but no lists of links.
+4. Of what lies outside, titles and other articles belong to it too, and elements at
+   least as dense as the thinnest one around the heart and as long as its shortest part.
 
 Pages are independent of each other, so nothing is shuffled, and a task holds one
 batch of pages.
@@ -45,6 +47,8 @@ BOILERPLATE_NAMES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
+CONTAINERS = frozenset(["main", "article"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())
 
 #: Elements that end when the next of the same group begins.
@@ -69,7 +73,7 @@ class _Page:
     def __init__(self, html: str):
         self.parent, self.names, self.tags, self.link_tags = [-1], ["body"], [0], [0]
         self.chars, self.link_chars = [0], [0]
-        self.blocks: list[tuple[int, list[str]]] = [(0, [])]
+        self.blocks: list[tuple[int, list[str], list[str]]] = [(0, [], [])]  # element, texts, and those of them in links
         self._open, self._hidden, self._in_link = [0], 0, False
         at = 0
         while tag := _TAG.search(html, at):
@@ -87,6 +91,8 @@ class _Page:
         if raw and not self._hidden:
             text = unescape(raw)
             self.blocks[-1][1].append(text)
+            if self._in_link:
+                self.blocks[-1][2].append(text.strip())
             size = len(text.strip())
             self.chars[self._open[-1]] += size
             self.link_chars[self._open[-1]] += size * self._in_link
@@ -112,7 +118,8 @@ class _Page:
             self.names.append(name)
             for counts, n in ((self.tags, 1), (self.link_tags, 0), (self.chars, 0), (self.link_chars, 0)):
                 counts.append(n)
-            if self._hidden or _is_boilerplate(name, attributes):
+            titles = name == "header" and any(self.names[i] in CONTAINERS for i in self._open)
+            if self._hidden or _is_boilerplate("div" if titles else name, attributes):
                 self._hidden += 1
             self._begin_block()
 
@@ -123,7 +130,7 @@ class _Page:
 
     def _begin_block(self) -> None:
         self._in_link = False
-        self.blocks.append((self._open[-1], []))
+        self.blocks.append((self._open[-1], [], []))
 
     def densities(self) -> list[float]:
         for i in range(len(self.parent) - 1, 0, -1):
@@ -149,14 +156,31 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1]:
         path.append(page.parent[path[-1]])
+    container = next((i for i in reversed(path) if page.names[i] in CONTAINERS), 0)
+    around = set(path[: path.index(container) + 1])  # from the heart up to the container
+    above = set(path)
     threshold = min(density[i] for i in path)
     shortest = min((page.chars[i] for i in range(len(sums)) if page.parent[i] == best and page.chars[i]), default=0)
+
+    def begins(i: int) -> bool:
+        """Whether an element belongs to the article though the one that it lies in does not as a whole."""
+        if i in above:
+            return i == best
+        linked = 2 * page.link_chars[i] > page.chars[i]
+        if page.parent[i] in around:
+            return not linked or page.names[i] in HEADINGS
+        dense = page.parent[i] in above and density[i] >= threshold and page.chars[i] >= shortest
+        return dense or (page.names[i] in ("article", "h1") and not linked)
+
     belongs = [False] * len(sums)
     for i in range(len(sums)):
-        apart = i not in path and page.parent[i] in path and density[i] >= threshold and page.chars[i] >= shortest
-        belongs[i] = i == best or apart or (i > 0 and belongs[page.parent[i]])
-    texts = (" ".join("".join(parts).split()) for i, parts in page.blocks if belongs[i])
-    return "\n\n".join(filter(None, texts))
+        belongs[i] = (i > 0 and belongs[page.parent[i]]) or begins(i)
+    texts = []
+    for i, parts, links in page.blocks:
+        text = " ".join("".join(parts).split())
+        if text and (belongs[i] or (i in around and 2 * sum(map(len, links)) <= len(text))):
+            texts.append(text)
+    return "\n\n".join(texts)
 
 
 def extracted(html: Column) -> Column:

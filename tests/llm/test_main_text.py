@@ -24,6 +24,31 @@ def test_lists_of_links_are_not_text():
     assert main_text(f"<body>{links}<div>{BODY}</div></body>") == "\n\n".join(ARTICLE)
 
 
+LONG, LESS = ["Long words. " * 25] * 6, ["Fewer words. " * 19] * 4
+LINKS = "<div>" + '<a href="/">Some other page</a> ' * 9 + "</div>"
+
+
+def paragraphs(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+@pytest.mark.parametrize("page", ["<article>%s</article>", "<main><div>%s</div></main>", "<div>%s</div>", "%s"])
+@pytest.mark.parametrize("title", ["<h1>A title</h1>", '<h1><a href="/this">A title</a></h1>', "<div><h2>A title</h2></div>"])
+def test_all_sections_and_the_title_belong_to_the_article(page, title):
+    body = f"{title}{LINKS}<section>{paragraphs(LONG)}</section><section>{paragraphs(LESS)}</section><section><p>The end.</p></section>"
+    assert main_text(AROUND % (page % body)).split("\n\n") == ["A title", *[t.strip() for t in LONG + LESS], "The end."]
+
+
+def test_titles_in_a_header_or_before_the_article():
+    assert main_text(f"<article><header><h1>A title</h1></header><div>{paragraphs(LONG)}</div></article>").startswith("A title\n\nLong")
+    assert main_text(f"<h1>A title</h1><p>Menu</p><article>{paragraphs(LONG)}</article><article><p>More.</p></article>").split("\n\n") == [
+        "A title", *[t.strip() for t in LONG], "More."]
+
+
+def test_text_beside_the_blocks_of_an_article():
+    assert main_text(f"<article>First words. <div>{paragraphs(LONG)}</div>Last words.</article>").split("\n\n")[:: len(LONG) + 1] == ["First words.", "Last words."]
+
+
 @pytest.mark.parametrize("html,text", [
     (None, ""), ("", ""), ("<p></p>", ""), ("plain text", "plain text"), ("<p>cut off <b", "cut off <b"), ("</p></div><p>a</p>", "a"),
     ("<article><h1>T</h1><p>Words in a page that ends too soo", "T\n\nWords in a page that ends too soo")])
