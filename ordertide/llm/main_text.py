@@ -4,7 +4,8 @@ Prose has many characters per tag and few links; menus and lists of links are th
 opposite.  Each page becomes a small tree of its block elements:
 
 1. Elements that say themselves that they are no part of the article (menus, forms,
-   adverts, comments, ...) are left out, by their tag, class, id or role.
+   adverts, comments, ...) are left out, by their tag, class, id or role.  A name such
+   as ``has-sidebar`` says nothing where its elements hold the article or most of the text.
 2. Every other element gets its density: characters per tag, raised where little of
    the text is linked and lowered where much is, compared with the page as a whole.
 3. The element with the greatest sum of its children's densities is the heart of the
@@ -24,6 +25,7 @@ ignored and repeated rows are read as often as they occur.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -43,6 +45,9 @@ BOILERPLATE_NAMES = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget complementary contentinfo".split())
 
+#: Names of what is no part of the article however long it is.
+_ASIDE = re.compile(r"(comments?|cookies?|consent)([-_]?(area|banner|body|content|dialog|form|list|notice|section|text|thread|wrapper))*")
+
 #: Elements that stand in the line of a text; all others begin a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span "
@@ -59,12 +64,12 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _LETTERS = re.compile(r"[a-z]+")
 
 
-def _is_boilerplate(name: str, attributes: str) -> bool:
-    if name in BOILERPLATE:
-        return True
-    if name in ("html", "body", "main", "article") or not attributes:
-        return False
-    return any(word in BOILERPLATE_NAMES for found in _NAMED.findall(attributes) for word in _LETTERS.findall("".join(found).lower()))
+def _marks(name: str, attributes: str) -> list[str]:
+    """The names in an element's class, id and role that mark it as boilerplate."""
+    if name in ("html", "body", *CONTAINERS) or not attributes:
+        return []
+    names = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower().split()
+    return [name for name in names if not BOILERPLATE_NAMES.isdisjoint(_LETTERS.findall(name))]
 
 
 class _Page:
@@ -75,6 +80,7 @@ class _Page:
         self.chars, self.link_chars = [0], [0]
         self.blocks: list[tuple[int, list[str], list[str]]] = [(0, [], [])]  # element, texts, and those of them in links
         self._open, self._hidden, self._in_link = [0], 0, False
+        self._marked: dict[int, list[str]] = {}
         at = 0
         while tag := _TAG.search(html, at):
             self._text(html[at : tag.start()])
@@ -86,6 +92,8 @@ class _Page:
             elif name:
                 self._tag(name, bool(tag[1]), tag[3])
         self._text(html[at:])
+        if self._marked:
+            self._hide_marked()
 
     def _text(self, raw: str) -> None:
         if raw and not self._hidden:
@@ -119,8 +127,11 @@ class _Page:
             for counts, n in ((self.tags, 1), (self.link_tags, 0), (self.chars, 0), (self.link_chars, 0)):
                 counts.append(n)
             titles = name == "header" and any(self.names[i] in CONTAINERS for i in self._open)
-            if self._hidden or _is_boilerplate("div" if titles else name, attributes):
+            marks = [] if self._hidden else _marks(name, attributes)
+            if self._hidden or (name in BOILERPLATE and not titles) or any(map(_ASIDE.fullmatch, marks)):
                 self._hidden += 1
+            elif marks:
+                self._marked[len(self.names) - 1] = marks
             self._begin_block()
 
     def _close(self, depth: int) -> None:
@@ -132,6 +143,45 @@ class _Page:
         self._in_link = False
         self.blocks.append((self._open[-1], [], []))
 
+    def _hide_marked(self) -> None:
+        """Empty the marked elements, except where a mark is on the article or on most of the text without links."""
+        every = range(len(self.parent))
+        plain = [chars - linked for chars, linked in zip(self.chars, self.link_chars)]
+        inside = [False] * len(plain)  # a marked element
+        for i in every:
+            inside[i] = i in self._marked or (i > 0 and inside[self.parent[i]])
+        free = sum(size for i, size in enumerate(plain) if not inside[i])
+        for i in reversed(every[1:]):
+            plain[self.parent[i]] += plain[i]
+        article = max((i for i in every if self.names[i] == "article"), key=plain.__getitem__, default=0)
+        main = max((i for i in every if self.names[i] == "main"), key=plain.__getitem__, default=0)
+        heart = article if 2 * plain[article] > free else main if plain[main] else 0
+
+        on_page: Counter[str] = Counter()  # text under each mark
+        in_heart: Counter[str] = Counter()
+        above: list[frozenset[str]] = [frozenset()] * len(plain)
+        within = [False] * len(plain)
+        for i in every:
+            above[i] = above[self.parent[i]] if i else above[i]
+            within[i] = i == heart or (i > 0 and within[self.parent[i]])
+            if i in self._marked:
+                for mark in set(self._marked[i]) - above[i]:
+                    on_page[mark] += plain[i]
+                    in_heart[mark] += plain[i] * within[i]
+                above[i] = above[i].union(self._marked[i])
+        void = set(above[heart] | above[main])
+        void |= {mark for mark, size in in_heart.items() if 2 * size > plain[heart]}
+        # "sidebar" beside a short article is one, but "post-widget" may be anything
+        void |= {mark for mark, size in on_page.items() if 2 * size > plain[0] and not BOILERPLATE_NAMES.issuperset(_LETTERS.findall(mark))}
+
+        hidden = [False] * len(plain)
+        for i in every[1:]:
+            hidden[i] = hidden[self.parent[i]] or (i in self._marked and void.isdisjoint(self._marked[i]))
+            if hidden[i]:
+                self.chars[i] = self.link_chars[i] = self.link_tags[i] = 0
+                self.tags[i] = 1
+        self.blocks = [block for block in self.blocks if not hidden[block[0]]]
+
     def densities(self) -> list[float]:
         for i in range(len(self.parent) - 1, 0, -1):
             for counts in (self.tags, self.link_tags, self.chars, self.link_chars):

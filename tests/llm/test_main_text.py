@@ -39,6 +39,28 @@ def test_all_sections_and_the_title_belong_to_the_article(page, title):
     assert main_text(AROUND % (page % body)).split("\n\n") == ["A title", *[t.strip() for t in LONG + LESS], "The end."]
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "no-sidebar", "share-enabled", "widget"])
+@pytest.mark.parametrize("page", ["<article>%s</article>", "<main>%s</main>", "<div>%s</div>"])
+def test_names_do_not_hide_the_article(name, page):
+    assert main_text(f'<div class="{name}">{AROUND % (page % BODY)}</div>') == "\n\n".join(ARTICLE)
+    assert main_text(AROUND % (page % f'<div class="{name}">{BODY}</div><div class="sidebar">Other things</div>')) == "\n\n".join(ARTICLE)
+
+
+def test_names_on_every_part_of_the_article():
+    parts = "".join(f'<div class="my-widget my-widget-text"><p>{text}</p></div>' for text in LONG)
+    body = f'<div class="my-widget my-widget-title"><h1>A title</h1></div>{parts}'
+    assert main_text(AROUND % body).split("\n\n") == ["A title", *[t.strip() for t in LONG]]
+
+
+def test_long_advert_beside_a_short_article():
+    assert main_text(f'<div class="ad">{LONG[0]}</div><article><h1>Short.</h1><p>Short.</p></article>') == "Short.\n\nShort."
+
+
+def test_long_comments_are_no_article():
+    comments = f'<div id="comments" class="comments-area"><article class="comment">{paragraphs(LONG)}</article></div>'
+    assert main_text(f"<div>{BODY}</div>{comments}") == "\n\n".join(ARTICLE)
+
+
 def test_titles_in_a_header_or_before_the_article():
     assert main_text(f"<article><header><h1>A title</h1></header><div>{paragraphs(LONG)}</div></article>").startswith("A title\n\nLong")
     assert main_text(f"<h1>A title</h1><p>Menu</p><article>{paragraphs(LONG)}</article><article><p>More.</p></article>").split("\n\n") == [
