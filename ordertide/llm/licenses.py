@@ -11,8 +11,10 @@ contains 80 % of them.
   a notice has at most 2 s shingles, and at least 0.4 s of them are the notice's, so
   their Jaccard similarity is 0.18 or more, and all bands miss it with a probability
   of less than 0.82 ^ 64, or 3 in a million.
-* The notices found are checked by the exact share of their shingles in the window,
-  which must have one that no other license shares: version 3 is not version 2.
+* The notices found are checked by the exact share of their shingles in the window.
+* Notices of other licenses with half of the same shingles are rivals.  Where a notice
+  stands, there must be more of its shingles than of any rival's: version 3 is not
+  version 2, also if another notice nearby has the shingles that are missing here.
 
 Only built-in functions are used.  What is broadcast follows from the notices, not
 from the texts, and no text is shuffled.
@@ -51,39 +53,56 @@ def _bands(shingles: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))))
 
 
-def _literal(rows: DataFrame) -> Column:
-    """The shingles of some notices as one array."""
-    return F.array(*[F.lit(row.shingle) for row in rows.select("shingle").distinct().collect()]).cast("array<bigint>")
-
-
 def templates(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """``license``, the distinct ``wanted`` shingles of its notice, its ``own`` ones, which no other license has, and the ``span`` of its windows."""
+    """``license``, the distinct ``wanted`` shingles of its notice, those of each of its ``rivals``, and the ``span`` of its windows."""
     rows = spark.createDataFrame(list(notices), "license string, notice string").withColumn("tokens", _tokens(F.col("notice")))
-    rows = rows.select("license", F.array_distinct(_shingles(F.col("tokens"))).alias("wanted")).where(F.size("wanted") > 0)
-    uses = rows.select("license", F.explode("wanted").alias("shingle")).groupBy("shingle").agg(F.count_distinct("license").alias("n"))
-    shared = _literal(uses.where("n > 1"))
-    return rows.withColumn("own", F.array_except("wanted", shared)).withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted")))).cast("int"))
+    rows = rows.select("license", F.array_distinct(_shingles(F.col("tokens"))).alias("wanted")).where(F.size("wanted") > 0).collect()
+    known = []
+    for row in rows:
+        wanted = set(row.wanted)
+        shared = [(other.wanted, len(wanted.intersection(other.wanted))) for other in rows if other.license != row.license]
+        rivals = [other for other, n in shared if len(wanted) / 2 <= n < len(wanted)]
+        known.append((row.license, row.wanted, rivals, 1 << (len(wanted) - 1).bit_length()))
+    return spark.createDataFrame(known, "license string, wanted array<bigint>, rivals array<array<bigint>>, span int")
+
+
+def _stands_out(found: Column, wanted: Column, rivals: Column) -> Column:
+    """Whether the notice is somewhere in ``found`` (places and shingles) with more shingles than any rival has there."""
+    its = F.filter(found, lambda f: F.array_contains(wanted, f["shingle"]))
+    starts = F.array_distinct(F.transform(its, lambda f: f["at"] - F.array_position(wanted, f["shingle"]) + 1))
+    # as long as the notice, and a quarter for words put in
+    length = F.size(wanted) + F.floor(F.size(wanted) / 4)
+    stretches = F.transform(starts, lambda start: F.transform(
+        F.filter(found, lambda f: (f["at"] >= start) & (f["at"] < start + length)), lambda f: f["shingle"]))
+    sized = F.transform(stretches, lambda here: F.struct(F.size(F.array_intersect(here, wanted)).alias("n"), here.alias("here")))
+    enough = F.least(F.array_max(F.transform(sized, lambda s: s["n"])), F.ceil(CONTAINED * F.size(wanted)))
+    best = F.filter(sized, lambda s: s["n"] >= enough)
+    return F.exists(best, lambda s: F.forall(rivals, lambda rival: F.size(F.array_intersect(s["here"], rival)) < s["n"]))
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licenses in each text: the id, ``license``, ``contained`` (the greatest share of a notice's
     shingles in a window) and ``first_word`` (where the first such window has its first known shingle)."""
     known = templates(docs.sparkSession, notices)
-    places = known.select("span", F.explode("wanted").alias("shingle")).distinct()
+    places = known.select("span", F.explode(F.flatten(F.concat(F.array("wanted"), "rivals"))).alias("shingle")).distinct()
+    any_place = F.array(*[F.lit(row.shingle) for row in places.select("shingle").distinct().collect()]).cast("array<bigint>")
 
     read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), _tokens(F.col(text_col)).alias("tokens"))
     hashed = read.select("id", "text", _shingles(F.col("tokens")).alias("shingles"))
     # the outer form keeps Spark from hashing each text a second time to filter it
-    found = hashed.select("id", "text", F.posexplode_outer(F.when(F.arrays_overlap("shingles", _literal(places)), F.col("shingles"))).alias("at", "shingle"))
+    found = hashed.select("id", "text", F.posexplode_outer(F.when(F.arrays_overlap("shingles", any_place), F.col("shingles"))).alias("at", "shingle"))
 
     placed = found.join(F.broadcast(places), "shingle").withColumn("window", F.floor(F.col("at") / F.col("span")))
     windows = placed.withColumn("window", F.explode(F.array(F.col("window") - 1, F.col("window"))))
-    windows = windows.groupBy("id", "text", "span", "window").agg(F.collect_set("shingle").alias("shingles"), F.min("at").alias("at"))
+    windows = windows.groupBy("id", "text", "span", "window").agg(F.collect_list(F.struct("at", "shingle")).alias("found"), F.min("at").alias("at"))
+    windows = windows.withColumn("shingles", F.array_distinct(F.col("found.shingle")))
 
-    banded = known.select("license", "wanted", "own", "span", F.posexplode(_bands(F.col("wanted"))).alias("band", "least"))
+    banded = known.select("license", "wanted", "rivals", "span", F.posexplode(_bands(F.col("wanted"))).alias("band", "least"))
     candidates = windows.select("*", F.posexplode(_bands(F.col("shingles"))).alias("band", "least")).join(F.broadcast(banded), ["span", "band", "least"])
     share = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
-    certain = (F.size("own") == 0) | F.arrays_overlap("shingles", "own")
-    matches = candidates.withColumn("contained", share).where((F.col("contained") >= CONTAINED) & certain)
+    matches = candidates.withColumn("contained", share).where(F.col("contained") >= CONTAINED)
+    # a window meets a notice in many bands
+    matches = matches.dropDuplicates(["id", "text", "window", "license", "wanted"])
+    matches = matches.where((F.size("rivals") == 0) | _stands_out(F.col("found"), F.col("wanted"), F.col("rivals")))
     return matches.groupBy(F.col("id").alias(id_col), "text", "license").agg(
         F.max("contained").alias("contained"), F.min("at").alias("first_word")).drop("text")

@@ -11,13 +11,15 @@ def shingles(text):
 
 
 def plain(text):
-    """Licenses whose notice has 80 % of its shingles within as many words as it has, one of them its own."""
+    """Licenses whose notice has 80 % of its shingles within as many words as it has, and more than any
+    notice of another license that has half of them but not all."""
     have, found = shingles(text), set()
     for name, notice in NOTICES:
         wanted = set(shingles(notice))
-        own = wanted - {s for other, text in NOTICES if other != name for s in shingles(text)}
-        windows = (wanted & set(have[i : i + len(wanted)]) for i in range(max(1, len(have))))
-        if any(len(w) >= 0.8 * len(wanted) and (w & own or not own) for w in windows):
+        others = [set(shingles(text)) for other, text in NOTICES if other != name]
+        rivals = [other for other in others if len(wanted) / 2 <= len(wanted & other) < len(wanted)]
+        windows = (set(have[i : i + len(wanted)]) for i in range(max(1, len(have))))
+        if any(len(w & wanted) >= 0.8 * len(wanted) and all(len(w & r) < len(w & wanted) for r in rivals) for w in windows):
             found.add(name)
     return found
 
@@ -42,6 +44,21 @@ def test_finds_what_brute_force_finds(spark):
     assert found == {i: plain(t) for i, t in enumerate(texts) if plain(t)}
 
 
+def licenses_of(spark, texts):
+    found = [set() for _ in texts]
+    for row in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[row.doc_id].add(row.license)
+    return found
+
+
+def test_versions_are_told_apart(spark):
+    gpl = "It is licensed under the GNU General Public License, version %s."
+    lesser = "It is licensed under the GNU Lesser General Public License, version 3."
+    texts = [gpl % 2, gpl % 3, lesser, gpl % 2 + lesser, gpl % 2 + gpl % 3, gpl % 2 + (gpl % 3).replace("licensed", "distributed"), gpl % 9]
+    assert licenses_of(spark, texts) == [
+        {"GPL-2.0"}, {"GPL-3.0"}, {"LGPL-3.0"}, {"GPL-2.0", "LGPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, set()]
+
+
 def test_odd_tables(spark):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame([(1, notice), (1, notice), (1, "nothing"), (None, "x " * 100_000 + notice)], "doc_id long, text string")
