@@ -1,4 +1,13 @@
-"""The notices that licenses ask to be put into files, by SPDX identifier."""
+"""The notices that licenses ask to be put into files, and the first words of their texts, by SPDX identifier."""
+
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} Public License
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+
+
+def _gnu(name: str, version: str, work: str = "program") -> str:
+    """The standard file header of a GNU license."""
+    return _GNU_HEADER.format(name=name, version=version, work=work)
+
 
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -15,11 +24,47 @@ NOTICES = [
         whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this
         permission notice shall be included in all copies or substantial portions of the Software."""),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-        later version."""),
+    ("GPL-3.0", _gnu("GNU General", "3")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", _gnu("GNU General", "2")),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+        License version 2 as published by the Free Software Foundation."""),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", _gnu("GNU Lesser General", "3")),
+    ("LGPL-3.0", _gnu("GNU Lesser General", "3", "library")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", _gnu("GNU Lesser General", "2.1")),
+    ("LGPL-2.1", _gnu("GNU Lesser General", "2.1", "library")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.0", _gnu("GNU Library General", "2", "library")),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", _gnu("GNU Affero General", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "licensed under the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+        which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("EPL-2.0", "licensed under the Eclipse Public License, version 2.0"),
+    ("EPL-1.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0
+        which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"""),
+    ("EPL-1.0", "licensed under the Eclipse Public License, version 1.0"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+        compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means."""),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+        for any damages arising from the use of this software."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("BSD", "Licensed under the BSD License"),

@@ -59,6 +59,18 @@ def test_versions_are_told_apart(spark):
         {"GPL-2.0"}, {"GPL-3.0"}, {"LGPL-3.0"}, {"GPL-2.0", "LGPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, {"GPL-2.0", "GPL-3.0"}, set()]
 
 
+def test_each_notice_is_of_one_license(spark):
+    around = "Some words before it. %s And some words after it."
+    assert licenses_of(spark, [around % notice for _, notice in NOTICES]) == [{name} for name, _ in NOTICES]
+    assert {"GPL-2.0", "AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "ISC", "EPL-2.0", "Unlicense", "CC0-1.0"} <= {name for name, _ in NOTICES}
+
+
+def test_headers_of_two_licenses_in_one_file(spark):
+    headers = {name: notice for name, notice in NOTICES if notice.startswith("This program is free software:")}
+    pairs = [(a, b) for a in headers for b in headers if a < b]
+    assert len(headers) == 5 and licenses_of(spark, [f"{headers[a]}\n{headers[b]}" for a, b in pairs]) == [{a, b} for a, b in pairs]
+
+
 def test_odd_tables(spark):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame([(1, notice), (1, notice), (1, "nothing"), (None, "x " * 100_000 + notice)], "doc_id long, text string")
