@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordertide.llm import mixing
 from ordertide.llm.mixing import rake, sample
 
 
@@ -32,6 +33,37 @@ def test_drawn_documents_have_the_target_shares(spark):
     assert rows[0] == pytest.approx(16_000, rel=0.03) and rows[1] == pytest.approx(0.4, abs=0.02) and rows[2] == pytest.approx(0.6, abs=0.02)
 
 
+def with_small_sources(spark):
+    """One hot source, one with 0.5 % of the documents, and fifty with less."""
+    part = F.col("id") % 1000
+    return spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.lit("five words in each text").alias("text"), F.when(F.col("id") % 3 > 0, "en").alias("lang"),
+        F.when(part < 5, "good").when(part < 55, F.concat(F.lit("s"), part.cast("string"))).otherwise("hot").alias("source"))
+
+
+def test_small_source_gets_its_target(spark):
+    drawn = sample(with_small_sources(spark), {"source": F.col("source")}, {"source": {"good": 0.05}}, keep=0.05)
+    assert drawn.agg(F.avg((F.col("source") == "good").cast("int"))).first()[0] == pytest.approx(0.05, abs=0.015)
+
+
+def test_small_sources_are_tempered_each_by_its_size(spark):
+    drawn = sample(with_small_sources(spark), {"source": F.col("source")}, {"source": 0.5}, keep=0.05)
+    chance = {row.source: row.probability for row in drawn.select("mix.*").distinct().collect()}
+    assert chance["s7"] / chance["good"] == pytest.approx(5 ** 0.5, rel=1e-3)
+
+
+@pytest.mark.parametrize("weight", [0.7, {"good": 0.05, "absent": 0.1}])
+def test_many_combinations_get_the_same_probabilities(spark, monkeypatch, weight):
+    columns = {"source": F.col("source"), "lang": F.col("lang")}
+    draw = lambda: {r.doc_id: r.probability for r in sample(
+        with_small_sources(spark), columns, {"source": weight, "lang": {"en": 0.5}}, keep=0.05).select("doc_id", "mix.probability").collect()}
+    in_memory = draw()
+    monkeypatch.setattr(mixing, "AT_ONCE", 10)
+    as_table = draw()
+    assert len(in_memory) > 1000 and len(in_memory.keys() ^ as_table.keys()) <= 2
+    assert all(as_table[i] == pytest.approx(p, rel=1e-4) for i, p in in_memory.items() if i in as_table)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "", "a"), (2, "word " * 200_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
