@@ -36,7 +36,11 @@ def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with the same text stays; the texts are
     left in an index of their own, against which later data can be compared."""
     index = f"text_index_{uuid.uuid4().hex}"
-    rows = exact_copies.deduplicate(read_table(spark, data_dir, "documents"), index)
+    docs = read_table(spark, data_dir, "documents")
+    # the older half first: the whole is then compared with it, and only new texts are added
+    for middle in docs.approxQuantile("doc_id", [0.5], 0.01):
+        exact_copies.deduplicate(docs.where(F.col("doc_id") <= middle), index)
+    rows = exact_copies.deduplicate(docs, index)
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

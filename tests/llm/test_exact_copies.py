@@ -2,6 +2,7 @@ import re
 import uuid
 from hashlib import sha256
 
+from ordertide.llm import jobs
 from ordertide.llm.exact_copies import deduplicate
 
 ROWS = [
@@ -46,3 +47,18 @@ def test_hot_group_and_empty_table(spark):
     assert out.count() == 5000
     assert out.where("kept").count() == len({t for _, t in rows})
     assert deduplicate(docs.limit(0), f"index_{uuid.uuid4().hex}").count() == 0
+
+
+def test_documents_are_loaded_in_batches(spark, tmp_path, monkeypatch):
+    known = []  # whether the index was there already, at each load
+
+    def load(docs, index):
+        known.append(spark.catalog.tableExists(index))
+        return deduplicate(docs, index)
+
+    monkeypatch.setattr(jobs.exact_copies, "deduplicate", load)
+    rows = [(None, "b"), (9, "a"), (1, "a"), (8, "b"), (7, "c"), (2, "d"), (3, "d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in jobs.text_copies(spark, str(tmp_path)).collect()}
+    assert known == [False, True]
+    assert found == {None: (8, 2, False), 9: (1, 2, False), 1: (1, 2, True), 8: (8, 2, True), 7: (7, 1, True), 2: (2, 2, True), 3: (2, 2, False)}
