@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, licenses, main_text, mixing, quality, repeated_lines, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, licenses, main_text, mixing, quality, ranked_search, repeated_lines, simhash, toxicity
 from ordertide.llm.expressions import BLANKS
 from ordertide.session import cut_lineage
 from ordertide.sources.tables import read_table
@@ -150,3 +150,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document that has any."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, by a ranked search for its words."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
