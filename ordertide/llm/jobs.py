@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import byte_bpe, exact_copies, language, licenses, main_text, mixing, quality, ranked_search, repeated_lines, simhash, toxicity
+from ordertide.llm import byte_bpe, exact_copies, language, licenses, main_text, mixing, quality, ranked_search, repeated_lines, sharding, simhash, toxicity
 from ordertide.llm.expressions import BLANKS
 from ordertide.session import cut_lineage
 from ordertide.sources.tables import read_table
@@ -155,3 +155,17 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that are most like each benchmark item, by a ranked search for its words."""
     return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+#: The shards of a training set.
+SHARDS = 8
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in shards of equal numbers of rows, in a uniform random order."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.deal(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
