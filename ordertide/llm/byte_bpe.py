@@ -3,16 +3,18 @@
 A text is cut by the tokenizer's split pattern into words, and every word is
 merged on its own: the adjacent pair of pieces with the lowest rank becomes one
 piece, until no pair has a rank.  The same words come back all the time, so the
-merging runs once per distinct word of a block of documents:
+merging runs on distinct words:
 
-1. Spark splits the texts; Arrow turns each block of documents into its
-   distinct words and the word number at each place in the texts.
-2. Higher-order functions fold the ranked merges over the bytes of each
+1. The words that most documents have are counted, merged once and sent to every
+   task: ``COMMON_WORDS`` at most, however large the corpus.
+2. Spark splits the texts; Arrow turns each block of documents into the word
+   number at each place in the texts and the distinct words that aren't common.
+3. Higher-order functions fold the ranked merges over the bytes of each
    distinct word.  The ranks are a literal in the plan, so its size is bounded
    by the tokenizer's vocabulary.
-3. The ids of the words are laid out again in the order of each text.
+4. The ids of the words are laid out again in the order of each text.
 
-Nothing is shuffled: a block never leaves its task, a lost task is simply run
+No text is shuffled: a block never leaves its task, a lost task is simply run
 again, and the work grows with the text.  A block holds ``block_bytes`` of text
 or one document, which bounds the memory of a task.
 
@@ -31,23 +33,55 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.expressions import let
+from ordertide.session import cut_lineage
 
 #: White space as Unicode defines it, which is what the split pattern means by \s.
 SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
+#: Letters and numbers that Unicode has had since version 13, which a Java runtime may not know yet (code points in hexadecimal).
+NEW_LETTERS = """
+    870-887 889-88E 8B5 8C8-8C9 C5D CDD 170D 171F 1B4C 1C89-1C8A 2C2F 2C5F 9FFD-9FFF A7C0-A7C1 A7CB-A7CD A7D0-A7D1
+    A7D3 A7D5-A7DC A7F2-A7F4 10570-1057A 1057C-1058A 1058C-10592 10594-10595 10597-105A1 105A3-105B1 105B3-105B9
+    105BB-105BC 105C0-105F3 10780-10785 10787-107B0 107B2-107BA 10D4A-10D65 10D6F-10D85 10EC2-10EC4 10F70-10F81
+    11071-11072 11075 1123F-11240 11380-11389 1138B 1138E 11390-113B5 113B7 113D1 113D3 11740-11746 11AB0-11ABF
+    11BC0-11BE0 11F02 11F04-11F10 11F12-11F33 12F90-12FF0 1342F 13441-13446 13460-143FA 16100-1611D 16A70-16ABE
+    16D40-16D6C 18CFF 1AFF0-1AFF3 1AFF5-1AFFB 1AFFD-1AFFE 1B11F-1B122 1B132 1B155 1DF00-1DF1E 1DF25-1DF2A
+    1E030-1E06D 1E290-1E2AD 1E4D0-1E4EB 1E5D0-1E5ED 1E5F0 1E7E0-1E7E6 1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE
+    2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D 31350-323AF
+"""
+NEW_NUMBERS = """
+    10D40-10D49 116D0-116E3 11BF0-11BF9 11F50-11F59 16130-16139 16AC0-16AC9 16D70-16D79 1CCF0-1CCF9 1D2C0-1D2D3
+    1E4F0-1E4F9 1E5F1-1E5FA
+"""
+
+
+def _class(kind: str, new: str) -> str:
+    """A part of a character class: a kind of characters and newer ones, which are looked up beyond U+0870 only."""
+    ranges = "".join("-".join(rf"\x{{{end}}}" for end in span.split("-")) for span in new.split())
+    return rf"\p{{{kind}}}[\x{{870}}-\x{{323AF}}&&[{ranges}]]"
+
+
+_LETTER, _NUMBER = _class("L", NEW_LETTERS), _class("N", NEW_NUMBERS)
+
 #: Contractions, words, numbers, other characters and white space, each with one leading blank at most.
 SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+"
+    rf"| ?[^{SPACE}{_LETTER}{_NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
 #: Words of more bytes are merged with a heap, as the fold takes time by the square of the length.
 LONG_WORD = 64
 
+#: Words whose ids every task holds, about 50 bytes each.
+COMMON_WORDS = 1_000_000
+
+#: Common words that one task merges at a time.
+WORDS_PER_TASK = 10_000
+
 #: Stands around each piece of a word; no byte is written as this character.
 BAR = "\u0100"
 
@@ -133,14 +167,29 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:end]] for i, end in enumerate(ends) if end]
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents as: ids, words per document, the word number at each place, the distinct words."""
+def common_words(words: DataFrame, ranks: dict[bytes, int], most: int = COMMON_WORDS) -> pa.Table:
+    """``word`` and ``tokens`` of the words that most rows of ``words`` (arrays of words) have: all words that
+    more than a certain number of rows have, with the least number that gives ``most`` words or fewer."""
+    counts = cut_lineage(words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where("count > 1"))
+    larger = Window.orderBy(F.desc("count"))
+    steps = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(larger))
+    least, number = steps.where(F.col("so_far") <= most).agg(F.min("count"), F.max("so_far")).first()
+    common = counts.where(F.col("count") >= F.lit(least)).select("word").repartition(1 + (number or 0) // WORDS_PER_TASK)
+    return common.select("word", merged(F.array("word"), ranks)[0].alias("tokens")).where("tokens is not null").toArrow()
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int, common: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents as: ids, words per document, the word number at each place, the distinct words that
+    aren't common.  Common words have the first numbers."""
     def block(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(tables).combine_chunks()
         words = table["words"].combine_chunks()
         counts = pc.fill_null(pc.list_value_length(words), 0)
         coded = words.flatten().dictionary_encode()
-        lists = [table[0].combine_chunks(), counts, coded.indices, coded.dictionary]
+        numbers = pc.index_in(coded.dictionary, common)
+        rare = numbers.is_null()
+        numbers = pc.replace_with_mask(numbers, rare, pa.array(len(common) + np.arange(numbers.null_count), pa.int32()))
+        lists = [table[0].combine_chunks(), counts, numbers.take(coded.indices), coded.dictionary.filter(rare)]
         return pa.RecordBatch.from_arrays(
             [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
             ["ids", "counts", "places", "words"])
@@ -163,14 +212,15 @@ def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         yield block(held)
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its token ids, from blocks whose distinct words have theirs."""
+def _lay_out(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], common: pa.Array) -> Iterator[pa.RecordBatch]:
+    """One row per document with its token ids, from blocks whose distinct words have theirs, as the common ones do."""
     for batch in batches:
         for row in range(batch.num_rows):
             ids, counts, places, words, tokens = (batch.column(c)[row].values for c in ("ids", "counts", "places", "words", "tokens"))
             if tokens.null_count:
                 long = {i: merge_long(words[i].as_py().encode(), ranks) for i in np.flatnonzero(tokens.is_null())}
                 tokens = pa.array([long.get(i, t) for i, t in enumerate(tokens.to_pylist())], pa.list_(pa.int32()))
+            tokens = pa.concat_arrays([common, tokens.cast(common.type)])
             first = np.concatenate([[0], np.cumsum(counts.to_numpy())])
             places = places.to_numpy()
             # documents are laid out a few at a time, so that a block's tokens are never all in memory
@@ -193,7 +243,7 @@ def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Token ids of every text: the id column and ``token_ids`` (array of int)."""
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -202,11 +252,14 @@ def encode(
         F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(SPLIT), F.lit(0)).alias("words"),
         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("size"),
     )
+    known = common_words(words, ranks)
+    send = docs.sparkSession.sparkContext.broadcast
+    common, common_ids = (send(known[name].combine_chunks()) for name in ("word", "tokens"))
     blocks = words.mapInArrow(
-        lambda batches: _number_words(batches, block_bytes),
+        lambda batches: _number_words(batches, block_bytes, common.value),
         f"ids array<{id_type}>, counts array<int>, places array<int>, words array<string>",
     ).withColumn("tokens", merged(F.col("words"), ranks))
-    return blocks.mapInArrow(lambda batches: _lay_out(batches, ranks), f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_col)
+    return blocks.mapInArrow(lambda batches: _lay_out(batches, ranks, common_ids.value), f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -137,8 +137,10 @@ def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(rank_file()))
+    """The token ids of each document, and the text that they stand for."""
+    ranks = byte_bpe.read_ranks(rank_file())
+    encoded = byte_bpe.encode(docs, ranks)
+    return encoded.withColumn("text", F.decode(byte_bpe.decode(F.col("token_ids"), ranks), "UTF-8"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,5 +39,24 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
         assert bytes(row.bytes) == text.encode()
 
 
+def test_every_character_is_split_as_the_library_does(spark, ranks):
+    rows = []
+    for start in range(1, 0x110000, 0x1000):
+        points = [c for c in range(start, min(start + 0x1000, 0x110000)) if not 0xD800 <= c < 0xE000]
+        rows.append((start, "".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in points)))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in byte_bpe.encode(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), ranks).collect():
+        assert list(row.token_ids) == library.encode_ordinary(dict(rows)[row.doc_id]), hex(row.doc_id)
+
+
+@pytest.mark.parametrize("most", [0, 3, 1000])
+def test_common_words_are_those_of_most_rows(spark, ranks, most):
+    words = spark.createDataFrame([(["the", "the", "cat"],), (["the", "cat", "x"],), (["the", "dog"],), (["dog"],), (None,)], "words array<string>")
+    found = {w.as_py(): t.as_py() for w, t in zip(*byte_bpe.common_words(words, ranks, most).columns)}
+    expected = {"the", "cat", "dog"} if most else set()
+    assert found.keys() == expected
+    assert all(b"".join(t for i in ids for t, r in ranks.items() if r == i) == word.encode() for word, ids in found.items())
+
+
 def test_empty_table(spark, ranks):
     assert byte_bpe.encode(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
