@@ -5,13 +5,15 @@ merged on its own: the adjacent pair of pieces with the lowest rank becomes one
 piece, until no pair has a rank.  The same words come back all the time, so the
 merging runs on distinct words:
 
-1. The words that most documents have are counted, merged once and sent to every
-   task: ``COMMON_WORDS`` at most, however large the corpus.
-2. Spark splits the texts; Arrow turns each block of documents into the word
-   number at each place in the texts and the distinct words that aren't common.
-3. Higher-order functions fold the ranked merges over the bytes of each
-   distinct word.  The ranks are a literal in the plan, so its size is bounded
-   by the tokenizer's vocabulary.
+1. The words that most documents have are counted: ``COMMON_WORDS`` at most,
+   however large the corpus.
+2. Higher-order functions fold the ranked merges over the bytes of each of these
+   words.  The ranks are a literal in the plan, so its size is bounded by the
+   tokenizer's vocabulary.  Every task gets the ids of the common words.
+3. Spark splits the texts, and Arrow turns each block of documents into its
+   distinct words.  The few that aren't common are merged where they are, with a
+   heap: they are nearly as many as there are new words in a corpus, and the fold
+   takes ten times as long for a word.
 4. The ids of the words are laid out again in the order of each text.
 
 No text is shuffled: a block never leaves its task, a lost task is simply run
@@ -73,11 +75,11 @@ SPLIT = (
     rf"| ?[^{SPACE}{_LETTER}{_NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-#: Words of more bytes are merged with a heap, as the fold takes time by the square of the length.
+#: Words of more bytes are left to the heap, as the fold takes time by the square of the length.
 LONG_WORD = 64
 
 #: Words whose ids every task holds, about 50 bytes each.
-COMMON_WORDS = 1_000_000
+COMMON_WORDS = 500_000
 
 #: Common words that one task merges at a time.
 WORDS_PER_TASK = 10_000
@@ -143,8 +145,10 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
     return let(_rank_literal(ranks, size), lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
 
 
-def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges for one long word: the next pair comes from a heap of ranked pairs."""
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges for one word of any length: the next pair comes from a heap of ranked pairs."""
+    if word in ranks:
+        return [ranks[word]]
     ends = list(range(1, len(word) + 1))  # ends[i]: where the piece that begins at i ends; 0 once it is merged away
     before = list(range(-1, len(word)))  # before[i]: where the piece before the one at i begins
 
@@ -178,25 +182,32 @@ def common_words(words: DataFrame, ranks: dict[bytes, int], most: int = COMMON_W
     return common.select("word", merged(F.array("word"), ranks)[0].alias("tokens")).where("tokens is not null").toArrow()
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int, common: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents as: ids, words per document, the word number at each place, the distinct words that
-    aren't common.  Common words have the first numbers."""
-    def block(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(tables).combine_chunks()
-        words = table["words"].combine_chunks()
-        counts = pc.fill_null(pc.list_value_length(words), 0)
-        coded = words.flatten().dictionary_encode()
-        numbers = pc.index_in(coded.dictionary, common)
-        rare = numbers.is_null()
-        numbers = pc.replace_with_mask(numbers, rare, pa.array(len(common) + np.arange(numbers.null_count), pa.int32()))
-        lists = [table[0].combine_chunks(), counts, numbers.take(coded.indices), coded.dictionary.filter(rare)]
-        return pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
-            ["ids", "counts", "places", "words"])
-
+def _encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, ranks: dict[bytes, int], words: pa.Array, tokens: pa.Array) -> Iterator[pa.RecordBatch]:
+    """One row per document with its token ids; the common ``words`` have their ``tokens`` already."""
+    for table in _blocks(batches, block_bytes):
+        lists = table["words"].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        numbers = pc.index_in(coded.dictionary, words)
+        rare = coded.dictionary.filter(numbers.is_null())
+        numbers = pc.replace_with_mask(numbers, numbers.is_null(), pa.array(len(words) + np.arange(len(rare)), pa.int32()))
+        merged_now = pa.array([merge(word.encode(), ranks) for word in rare.to_pylist()], tokens.type)
+        known, places = pa.concat_arrays([tokens, merged_now]), numbers.take(coded.indices)
+
+        first = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        # documents are laid out a few at a time, so that a block's tokens are never all in memory
+        for a, b in _spans(first):
+            taken = known.take(places[first[a]:first[b]])
+            lengths = pc.list_value_length(taken).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths)])[first[a:b + 1] - first[a]]
+            yield pa.RecordBatch.from_arrays(
+                [table["id"].slice(a, b - a).combine_chunks(), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())],
+                ["id", "token_ids"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The documents in blocks of at most so many bytes, or of one document."""
     held, size = [], 0
     for batch in batches:
-        # a batch is cut so that no block is larger than asked for, unless one document is
         sizes = np.cumsum(batch.column("size").to_numpy(zero_copy_only=False)) // block_bytes
         for cut in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(sizes)) + 1):
             if not len(cut):
@@ -204,33 +215,12 @@ def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int, common: p
             part = batch.slice(cut[0], len(cut))
             more = pc.sum(part.column("size")).as_py()
             if held and size + more > block_bytes:
-                yield block(held)
+                yield pa.Table.from_batches(held)
                 held, size = [], 0
             held.append(part)
             size += more
     if held:
-        yield block(held)
-
-
-def _lay_out(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], common: pa.Array) -> Iterator[pa.RecordBatch]:
-    """One row per document with its token ids, from blocks whose distinct words have theirs, as the common ones do."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            ids, counts, places, words, tokens = (batch.column(c)[row].values for c in ("ids", "counts", "places", "words", "tokens"))
-            if tokens.null_count:
-                long = {i: merge_long(words[i].as_py().encode(), ranks) for i in np.flatnonzero(tokens.is_null())}
-                tokens = pa.array([long.get(i, t) for i, t in enumerate(tokens.to_pylist())], pa.list_(pa.int32()))
-            tokens = pa.concat_arrays([common, tokens.cast(common.type)])
-            first = np.concatenate([[0], np.cumsum(counts.to_numpy())])
-            places = places.to_numpy()
-            # documents are laid out a few at a time, so that a block's tokens are never all in memory
-            for a, b in _spans(first):
-                taken = tokens.take(pa.array(places[first[a]:first[b]]))
-                lengths = pc.list_value_length(taken).to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(lengths)])[first[a:b + 1] - first[a]]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(a, b - a), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())],
-                    ["id", "token_ids"])
+        yield pa.Table.from_batches(held)
 
 
 def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]:
@@ -243,7 +233,7 @@ def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4 << 20
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Token ids of every text: the id column and ``token_ids`` (array of int)."""
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -254,12 +244,10 @@ def encode(
     )
     known = common_words(words, ranks)
     send = docs.sparkSession.sparkContext.broadcast
-    common, common_ids = (send(known[name].combine_chunks()) for name in ("word", "tokens"))
-    blocks = words.mapInArrow(
-        lambda batches: _number_words(batches, block_bytes, common.value),
-        f"ids array<{id_type}>, counts array<int>, places array<int>, words array<string>",
-    ).withColumn("tokens", merged(F.col("words"), ranks))
-    return blocks.mapInArrow(lambda batches: _lay_out(batches, ranks, common_ids.value), f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_col)
+    common, tokens = (send(known[name].combine_chunks()) for name in ("word", "tokens"))
+    encoded = words.mapInArrow(
+        lambda batches: _encode_blocks(batches, block_bytes, ranks, common.value, tokens.value), f"id {id_type}, token_ids array<int>")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
