@@ -79,7 +79,7 @@ SPLIT = (
 LONG_WORD = 64
 
 #: Words whose ids every task holds, about 50 bytes each.
-COMMON_WORDS = 500_000
+COMMON_WORDS = 300_000
 
 #: Common words that one task merges at a time.
 WORDS_PER_TASK = 10_000
@@ -178,8 +178,10 @@ def common_words(words: DataFrame, ranks: dict[bytes, int], most: int = COMMON_W
     larger = Window.orderBy(F.desc("count"))
     steps = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(larger))
     least, number = steps.where(F.col("so_far") <= most).agg(F.min("count"), F.max("so_far")).first()
-    common = counts.where(F.col("count") >= F.lit(least)).select("word").repartition(1 + (number or 0) // WORDS_PER_TASK)
-    return common.select("word", merged(F.array("word"), ranks)[0].alias("tokens")).where("tokens is not null").toArrow()
+    # written first, so that the plan with the ranks in it is a single stage, made once
+    common = cut_lineage(counts.where(F.col("count") >= F.lit(least)).select("word").repartition(1 + (number or 0) // WORDS_PER_TASK))
+    found = common.select("word", merged(F.array("word"), ranks)[0].alias("tokens")).toArrow()
+    return found.filter(found["tokens"].is_valid())
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, ranks: dict[bytes, int], words: pa.Array, tokens: pa.Array) -> Iterator[pa.RecordBatch]:
