@@ -204,6 +204,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, ranks: d
             yield pa.RecordBatch.from_arrays(
                 [table["id"].slice(a, b - a).combine_chunks(), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())],
                 ["id", "token_ids"])
+        pa.default_memory_pool().release_unused()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -225,7 +226,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]:
+def _spans(first: np.ndarray, words: int = 100_000) -> Iterator[tuple[int, int]]:
     """Neighbouring documents with about so many words, or one document."""
     a = 0
     while a < len(first) - 1:
@@ -235,7 +236,7 @@ def _spans(first: np.ndarray, words: int = 500_000) -> Iterator[tuple[int, int]]
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 2 << 20
 ) -> DataFrame:
     """Token ids of every text: the id column and ``token_ids`` (array of int)."""
     id_type = docs.schema[id_col].dataType.simpleString()
