@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans import changes, sales, streams, topics
+from ordertide.plans import changes, order_log, sales, streams, topics
 from ordertide.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
             "order_topic_sliding_customer_revenue",
         ],
     ),
+    **_public_jobs(order_log, ["order_history", "order_partner_as_of", "order_snapshot_reconcile", "shop_day_fulfilment"]),
     **_public_jobs(
         topics,
         [

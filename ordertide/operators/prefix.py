@@ -14,9 +14,9 @@ order column is cut into contiguous ranges ("buckets") of roughly
    one row per bucket and key;
 4. a join that adds each bucket's offset back.
 
-Bucket bounds come from ``min``/``max``/``count`` of the order column in one
-lazy scalar subquery, so the result stays one declarative plan.  Buckets have
-equal width, which suits log positions and other evenly spread orders.
+Bucket bounds are approximate quantiles of the order column, from one lazy scalar
+subquery, so the result stays one declarative plan and gaps or outliers in the
+order column don't fill a bucket.
 Without keys the offsets table has at most ``MAX_BUCKETS`` rows and is
 broadcast; with keys its size depends on the data, so the join is left to
 adaptive execution, which broadcasts it only when the runtime size is below the
@@ -32,7 +32,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 21
-MAX_BUCKETS = 1 << 18
+MAX_BUCKETS = 1 << 12
+
+_QUANTILES = ", ".join(f"{i / MAX_BUCKETS}D" for i in range(1, MAX_BUCKETS))
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -55,24 +57,20 @@ def with_order_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bucket_col: str = "_bucket",
 ) -> DataFrame:
-    """Add a bucket id: contiguous ranges of the numeric column ``order``
-    holding about ``rows_per_bucket`` rows each when it is evenly spread.
-
-    The bounds are one scalar subquery (a struct of lowest value, bucket width
-    and bucket count), so they are computed once per query."""
-    n = F.count(F.lit(1))
-    buckets = F.least(F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1)), F.lit(MAX_BUCKETS))
-    lo, hi = F.min(order), F.max(order)
-    bounds = df.agg(
-        F.struct(
-            lo.cast("double").alias("lo"),
-            ((hi - lo) / buckets).cast("double").alias("width"),
-            buckets.cast("long").alias("buckets"),
-        ).alias("b")
-    ).scalar()
-    width = bounds.getField("width")
-    idx = F.when(width > 0, F.floor((F.col(order) - bounds.getField("lo")) / width)).otherwise(F.lit(0))
-    return df.withColumn(bucket_col, F.least(idx, bounds.getField("buckets") - 1).cast("long"))
+    """Add a bucket id: contiguous ranges of the numeric column ``order`` with
+    about ``rows_per_bucket`` rows each, or more where ``MAX_BUCKETS`` are not
+    enough.  Rows with equal values share a bucket."""
+    cuts = F.expr(f"percentile_approx(`{order}`, array({_QUANTILES}), {4 * MAX_BUCKETS})")
+    found = df.agg(F.count(order).alias("rows"), cuts.alias("cuts"))
+    # every how many of the quantiles a bucket ends
+    every = F.greatest(F.ceil(F.lit(float(MAX_BUCKETS * rows_per_bucket)) / F.greatest("rows", F.lit(1))), F.lit(1))
+    bounds = found.select(F.filter("cuts", lambda _, i: (i + 1) % every == 0)).scalar()
+
+    def search(at: Column, jump: Column) -> Column:
+        return F.when(F.get(F.col("_bounds"), at + jump - 1) < F.col(order), at + jump).otherwise(at)
+
+    jumps = F.array(*[F.lit(MAX_BUCKETS >> i) for i in range(1, MAX_BUCKETS.bit_length())])
+    return df.withColumn("_bounds", bounds).withColumn(bucket_col, F.aggregate(jumps, F.lit(0), search).cast("long")).drop("_bounds")
 
 
 def _blank(type_name: str) -> Column:
@@ -175,6 +173,9 @@ def arrival_number(
     out: str,
     keys: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Number rows 1, 2, ... within ``keys`` in ``order`` (a skew-proof row_number)."""
-    return running(df, {out: F.lit(1).cast("long")}, order, keys, "sum", True, rows_per_bucket)
+    """Number rows 1, 2, ... within ``keys`` in ``order`` (a skew-proof row_number).
+    A row that stands for several, as many as ``weight`` says, gets the last one's number."""
+    step = F.lit(1) if weight is None else F.col(weight)
+    return running(df, {out: step.cast("long")}, order, keys, "sum", True, rows_per_bucket)

@@ -249,7 +249,7 @@ def order_topic_sliding_customer_revenue(spark: SparkSession, data_dir: str) ->
 
 
 # DuckDB statements of the results above, over the same tables.
-def _order_time_sql(expr: str) -> str:
+def order_time_sql(expr: str) -> str:
     t = f"trim({expr})"
     return (
         f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN make_timestamp(CAST({t} AS BIGINT) * 1000) "
@@ -277,7 +277,7 @@ o AS (SELECT * FROM ch WHERE database = 'shop' AND table_name = 'general_order')
 """
 
 
-def _typed_sql(img: str, fields) -> str:
+def typed_order_sql(img: str, fields) -> str:
     out = []
     for f in fields:
         x = f"json_extract_string({img}, '$.{f}')"
@@ -286,7 +286,7 @@ def _typed_sql(img: str, fields) -> str:
         elif f == "charge":
             out.append(f"CAST({x} AS DECIMAL(10,2)) AS {f}")
         elif f in ("create_time", "accept_time"):
-            out.append(f"{_order_time_sql(x)} AS {f}")
+            out.append(f"{order_time_sql(x)} AS {f}")
         else:
             out.append(f"{x} AS {f}")
     return ", ".join(out)
@@ -306,7 +306,7 @@ CDC_DROP_DELETES_SQL = (
 
 CDC_ORDER_AFTER_IMAGE_SQL = (
     CHANGES_CTE_SQL
-    + f"SELECT seq, type, {_typed_sql('after', AFTER_IMAGE_FIELDS)} FROM o "
+    + f"SELECT seq, type, {typed_order_sql('after', AFTER_IMAGE_FIELDS)} FROM o "
     "WHERE type IN ('read', 'insert', 'update')"
 )
 
@@ -319,12 +319,12 @@ CDC_RECORD_KEY_SQL = (
 
 ORDER_ROWS_TO_DATABASE_SQL = (
     CHANGES_CTE_SQL
-    + f"SELECT {_typed_sql('after', cf.ORDER_FIELDS)} FROM o WHERE type IN ('read', 'insert')"
+    + f"SELECT {typed_order_sql('after', cf.ORDER_FIELDS)} FROM o WHERE type IN ('read', 'insert')"
 )
 
 ORDER_CURRENT_STATE_UPSERT_SQL = (
     CHANGES_CTE_SQL
-    + f"""SELECT {_typed_sql('after', cf.ORDER_FIELDS)}, seq AS last_seq FROM (
+    + f"""SELECT {typed_order_sql('after', cf.ORDER_FIELDS)}, seq AS last_seq FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY oid ORDER BY seq DESC) AS rn FROM (
     SELECT *, CASE WHEN type = 'delete' THEN json_extract_string(before, '$.order_id')
                    ELSE json_extract_string(after, '$.order_id') END AS oid
@@ -337,7 +337,7 @@ ORDER_TOP10_NEWEST_SQL = (
     + f"""SELECT CAST(ROW_NUMBER() OVER (ORDER BY create_time DESC, seq) AS INTEGER) AS rank,
        seq, order_id, create_time FROM (
   SELECT seq, json_extract_string(after, '$.order_id') AS order_id,
-         {_order_time_sql("json_extract_string(after, '$.create_time')")} AS create_time
+         {order_time_sql("json_extract_string(after, '$.create_time')")} AS create_time
   FROM o WHERE type IN ('read', 'insert', 'update')) WHERE create_time IS NOT NULL
 QUALIFY rank <= 10"""
 )

@@ -37,9 +37,12 @@ ORDER_IMAGE_DDL = ", ".join(
     f"{f} decimal(10,2)" if f == "charge" else f"{f} string" for f in ORDER_FIELDS
 )
 RAW_CHANGE_DDL = "op string, ts_ms long, before string, after string"
-ORDER_CHANGE_DDL = f"op string, ts_ms long, before struct<{ORDER_IMAGE_DDL}>, after struct<{ORDER_IMAGE_DDL}>"
+
+# Fields of a partner account (the crm.partner_account table).
+PARTNER_IMAGE_DDL = "partner_id string, display_name string, credit bigint"
 
 ORDER_TABLE = "shop.general_order"
+PARTNER_TABLE = "crm.partner_account"
 CHANGE_TYPES = ("read", "insert", "update")
 
 
@@ -128,11 +131,18 @@ def envelope_json(
 
 def with_order_images(changes: DataFrame) -> DataFrame:
     """Parse ``value`` with typed order images ``before`` and ``after`` (structs,
-    null when the image is null or missing) and add ``type``."""
-    j = F.from_json("value", ORDER_CHANGE_DDL)
+    null when the image is null or missing) and add ``type`` and ``changed_at``,
+    the time of the change in the database."""
+    return with_images(changes, ORDER_IMAGE_DDL)
+
+
+def with_images(changes: DataFrame, image_ddl: str) -> DataFrame:
+    """The same for any table whose images have the fields of ``image_ddl``."""
+    j = F.from_json("value", f"op string, ts_ms long, before struct<{image_ddl}>, after struct<{image_ddl}>")
     return changes.withColumn("_j", j).select(
         *[c for c in changes.columns],
         change_type(F.col("_j.op")).alias("type"),
+        F.timestamp_millis("_j.ts_ms").alias("changed_at"),
         F.col("_j.before").alias("before"),
         F.col("_j.after").alias("after"),
     )

@@ -38,10 +38,11 @@ def lenient_records(records: DataFrame) -> DataFrame:
 def fail_unless(records: DataFrame, ok: Column, message: str) -> DataFrame:
     """``records``, or a runtime error when ``ok`` is false for one of them.
 
-    The check is a filter, so it runs whichever columns are read.  The row number keeps
-    Spark from moving it before an earlier join or after a later filter, which
-    would check other records than these."""
-    return records.where(F.when(ok, F.monotonically_increasing_id() >= 0).otherwise(F.raise_error(F.lit(message)).cast("boolean")))
+    The check is a filter, so it runs whichever columns are read.  The random number
+    (the sum is always above 0) keeps Spark from moving it before an earlier join or
+    after a later filter, which would check other records than these.  The sum is
+    there because Spark drops a plain comparison of a random number with 0."""
+    return records.where(F.when(ok, F.rand() + 1 > 0).otherwise(F.raise_error(F.lit(message)).cast("boolean")))
 
 
 def records_from(records: DataFrame, start: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "order_changes", "order_messages", "page_visits", "category_sales", "timed_orders",
     "sensor_lines", "daily_messages", "word_counts", "product_orders", "release_checks",
-    "price_bands", "patient_records",
+    "price_bands", "patient_records", "order_snapshot",
 ]
 
 

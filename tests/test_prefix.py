@@ -2,7 +2,9 @@ import random
 
 import pytest
 
-from ordertide.operators.prefix import arrival_number, running
+from pyspark.sql import functions as F
+
+from ordertide.operators.prefix import arrival_number, running, with_order_buckets
 
 
 def _brute(rows, key_of, agg, inclusive):
@@ -47,3 +49,16 @@ def test_arrival_number_per_key(spark):
     for s, k, _ in rows:
         counts[k] = counts.get(k, 0) + 1
         assert got[s] == counts[k]
+
+
+def test_an_outlier_does_not_fill_a_bucket(spark):
+    df = spark.range(100_000).union(spark.createDataFrame([(10**15,), (None,)], "id long"))
+    sizes = [r["count"] for r in with_order_buckets(df, "id", rows_per_bucket=1000).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 80
+    assert max(sizes) < 3000
+
+
+def test_equal_order_values_share_a_bucket(spark):
+    df = spark.range(10_000).select((F.col("id") % 50).alias("seq"))
+    rows = with_order_buckets(df, "seq", rows_per_bucket=500).distinct().groupBy("seq").count()
+    assert rows.where("count > 1").count() == 0
