@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.plans import changes, order_log, sales, streams, topics
-from ordertide.streaming import jobs as stream_jobs
+from ordertide.streaming import board, carried, jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,8 @@ JOBS: dict[str, Job] = {
             "release_first_bad_version", "charge_band_rank", "charge_band_position", "patient_catalog_export",
         ],
     ),
+    **_public_jobs(board, ["live_sales_board_stream"]),
+    **_public_jobs(carried, ["running_quantity_stream", "sensor_sliding_count_totals_stream"]),
     **_public_jobs(
         stream_jobs,
         [

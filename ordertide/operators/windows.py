@@ -89,12 +89,20 @@ def sliding_count_windows(
     at most ``ceil(size / slide)`` of them, so each row is copied that many
     times and the firings are ordinary groups.  Output: keys, ``firing``,
     ``last_seq`` and ``total``."""
-    numbered = arrival_number(df, order, "_n", keys, rows_per_bucket)
+    return sliding_firings(arrival_number(df, order, "_n", keys, rows_per_bucket), keys, order, value, size, slide)
+
+
+def sliding_firings(
+    numbered: DataFrame, keys: Sequence[str], order: str, value: str, size: int, slide: int, fires: str | None = None
+) -> DataFrame:
+    """The sliding count windows of rows that have their number within ``keys`` in ``_n``.  With
+    a flag column ``fires``, only windows that end in a row with it are given."""
     lo = F.ceil(F.col("_n") / slide)
     hi = F.floor((F.col("_n") + size - 1) / slide)
     exploded = numbered.withColumn("firing", F.explode(F.sequence(lo, hi)))
+    ends = F.col("_n") == F.col("firing") * slide
     fired = exploded.groupBy(*keys, "firing").agg(
-        F.max(F.when(F.col("_n") == F.col("firing") * slide, F.col(order))).alias("last_seq"),
+        F.max(F.when(ends if fires is None else ends & F.col(fires), F.col(order))).alias("last_seq"),
         F.sum(value).cast("long").alias("total"),
     )
     return fired.where(F.col("last_seq").isNotNull()).select(

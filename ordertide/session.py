@@ -49,9 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, name: str, run: str | None = None) -> str:
+    """The sub-folder of the shared folder for one run of a job.  A stream that is started
+    again under the same ``run`` finds its checkpoint and table there; without a name the
+    run gets a new folder."""
+    return f"{shared_dir(spark)}/{name}/{run or uuid.uuid4().hex}"
 
 
 def has_shared_dir(spark: SparkSession) -> bool:

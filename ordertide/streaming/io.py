@@ -55,6 +55,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def last_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The greatest micro-batch number that has a finished folder ``batch=<number>`` (below
+    ``before``), from the names of the folders alone."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(p):
+        return None
+    names = (status.getPath().getName() for status in files.listStatus(p))
+    numbers = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
+    finished = (n for n in numbers if (before is None or n < before) and path_exists(spark, f"{folder}/batch={n}/_SUCCESS"))
+    return next(finished, None)
+
+
 def latest_table_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's changed rows under
     ``folder/batch=<id>``; idempotent on the batch id."""

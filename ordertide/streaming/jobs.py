@@ -3,7 +3,8 @@
 Each ``*_stream`` builder takes a streaming DataFrame and returns the stream
 to write; each job function of ``(spark, data_dir)`` reads the table as a
 stream with a checkpoint in the shared folder, runs until it has caught up,
-and returns the content of its sink table.
+and returns the content of its sink table.  Called again with the same ``run``,
+it goes on from there with the files that are new.
 """
 
 from __future__ import annotations
@@ -43,9 +44,10 @@ def category_day_totals_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """Day-to-date category totals kept current in an upserted table."""
-    folder = run_folder(spark, "category_day_totals_stream")
+    folder = run_folder(spark, "category_day_totals_stream", run)
     stream = day_totals_stream(io.table_stream(spark, data_dir, "category_sales", max_files_per_trigger))
     writer = stream.writeStream.outputMode("update").foreachBatch(io.latest_table_writer(f"{folder}/table"))
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
@@ -67,9 +69,10 @@ def word_frequency_over3_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """Words over 3 kept current in a sink that withdraws words that stop qualifying."""
-    folder = run_folder(spark, "word_frequency_over3_stream")
+    folder = run_folder(spark, "word_frequency_over3_stream", run)
     words = io.table_stream(spark, data_dir, "word_counts", max_files_per_trigger)
     stream = word_over3_stream(words.select("seq", "word", "frequency"))
     writer = stream.writeStream.outputMode("update").foreachBatch(io.latest_table_writer(f"{folder}/table"))
@@ -97,9 +100,10 @@ def sensor_count_window_totals_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """Count windows over the sensor lines run as a restartable stream."""
-    folder = run_folder(spark, "sensor_count_window_totals_stream")
+    folder = run_folder(spark, "sensor_count_window_totals_stream", run)
     stream = sensor_count_windows_stream(io.table_stream(spark, data_dir, "sensor_lines", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
@@ -130,9 +134,10 @@ def daily_message_count_trigger_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """The count-triggered UTC day window run as an event-time stream."""
-    folder = run_folder(spark, "daily_message_count_trigger_stream")
+    folder = run_folder(spark, "daily_message_count_trigger_stream", run)
     stream = daily_count_trigger_stream(io.table_stream(spark, data_dir, "daily_messages", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
@@ -165,9 +170,10 @@ def timed_order_window_stats_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """The 5-second per-user order statistics as an append-mode event-time stream."""
-    folder = run_folder(spark, "timed_order_window_stats_stream")
+    folder = run_folder(spark, "timed_order_window_stats_stream", run)
     stream = order_window_stats_stream(io.table_stream(spark, data_dir, "timed_orders", max_files_per_trigger))
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)
@@ -207,12 +213,13 @@ def order_state_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """The current order table kept by a stream: each micro-batch upserts the
     orders it changed and withdraws deleted ones."""
     from ordertide.sources import changefeed as cf
 
-    folder = run_folder(spark, "order_state_stream")
+    folder = run_folder(spark, "order_state_stream", run)
     raw = io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger)
     live = raw.where(F.col("value").isNotNull()).where(
         F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
@@ -268,12 +275,13 @@ def running_revenue_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """Running order revenue as a stream: after every non-delete order change,
     the total of charge so far, continued across micro-batches and restarts."""
     from ordertide.sources import changefeed as cf
 
-    folder = run_folder(spark, "running_revenue_stream")
+    folder = run_folder(spark, "running_revenue_stream", run)
     raw = io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger)
     ch = raw.where(F.col("value").isNotNull()).where(
         F.concat_ws(".", cf.topic_database(), cf.topic_table()) == cf.ORDER_TABLE
@@ -326,9 +334,10 @@ def word_frequency_over3_changelog_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """The words-over-3 retract changelog produced by a stream with keyed state."""
-    folder = run_folder(spark, "word_frequency_over3_changelog_stream")
+    folder = run_folder(spark, "word_frequency_over3_changelog_stream", run)
     words = io.table_stream(spark, data_dir, "word_counts", max_files_per_trigger)
     stream = sum_changelog_stream(words, "word", "frequency", 3, False, "frequency")
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
@@ -336,57 +345,6 @@ def word_frequency_over3_changelog_stream(
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{folder}/table")
 
 
-# ---------------------------------------------------------------- live sales board
-
-BOARD_SCHEMA = "category string, total_price double, date_time string"
-
-
-def board_refresh_writer(folder: str):
-    """``foreachBatch`` function of the live sales board.
-
-    Each micro-batch first upserts its changed (day, category) totals into the
-    totals table, then re-emits every category's day-to-date total for the
-    local day of the newest sale, unchanged categories included, stamped with
-    the refresh time: the first whole second after that sale (the arrival
-    clock, so a replay gives the same board).  The totals table holds one row
-    per day and category, so the re-emission reads a small table."""
-    from ordertide.functions.times import format_local_seconds
-
-    table = f"{folder}/table"
-    write_totals = io.latest_table_writer(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.persist()
-        try:
-            write_totals(changed.drop("newest"), batch_id)
-            newest_us = changed.agg(F.max(F.unix_micros("newest"))).first()[0]
-        finally:
-            changed.unpersist()
-        if newest_us is None:
-            return
-        tick = newest_us // 1_000_000 + 1
-        totals = io.read_latest(spark, table, ["day", "category"])
-        local_day_index = (tick + 8 * 3600) // 86_400
-        today = totals.where(F.col("day") == F.date_from_unix_date(F.lit(local_day_index)))
-        board = today.select(
-            "category", "total_price", format_local_seconds(F.lit(tick).cast("long")).alias("date_time")
-        )
-        board.write.mode("overwrite").parquet(f"{folder}/board/batch={batch_id}")
-
-    return write
-
-
-def live_board_stream(sales: DataFrame) -> DataFrame:
-    """Changed day totals plus the newest sale time seen, per micro-batch."""
-    unique = sales.dropDuplicates(["seq"])
-    return unique.groupBy(local_day("sold_at").alias("day"), "category").agg(
-        F.sum(F.col("price").cast(MONEY)).cast("double").alias("total_price"),
-        F.count(F.lit(1)).alias("sale_count"),
-        F.max("sold_at").alias("newest"),
-    )
-
-
 # ---------------------------------------------------------------- top-k kept current
 
 
@@ -433,6 +391,7 @@ def cdc_orders_to_topic_stream(
     data_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    run: str | None = None,
 ) -> DataFrame:
     """Publish order changes as keyed, routed envelope records with ``seq``
     beside each value, so readers can drop repeats of an at-least-once sink.
@@ -440,7 +399,7 @@ def cdc_orders_to_topic_stream(
     Kafka form.  Resumes from its checkpoint without losing records."""
     from ordertide.streaming.flows import publish_order_changes
 
-    folder = run_folder(spark, "cdc_orders_to_topic_stream")
+    folder = run_folder(spark, "cdc_orders_to_topic_stream", run)
     stream = publish_order_changes(io.table_stream(spark, data_dir, "order_changes", max_files_per_trigger))
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/topic")
     io.run_until_caught_up(writer, f"{folder}/checkpoint", trigger=trigger)

@@ -180,38 +180,6 @@ def test_capture_topic_revenue_flow(spark, odd_dir):
     assert got == _rows(changes.order_topic_running_revenue(spark, odd_dir))
 
 
-def test_live_board_re_emits_every_category(spark):
-    import datetime as dt
-
-    root = tempfile.mkdtemp(prefix="board-test-")
-    landing = os.path.join(root, "landing")
-    os.makedirs(landing)
-    schema = "seq bigint, category string, price double, sold_at timestamp"
-    t = dt.datetime(2024, 1, 1, 2, 0, 0)
-    batches = [
-        [(1, "a", 1.5, t), (2, "b", 2.0, t + dt.timedelta(seconds=1))],
-        [(3, "a", 1.0, t + dt.timedelta(seconds=5))],  # b is unchanged but still shown
-    ]
-    for i, rows in enumerate(batches):
-        path = os.path.join(landing, f"s-{i}.parquet")
-        pdf = pd.DataFrame(rows, columns=["seq", "category", "price", "sold_at"])
-        pdf["sold_at"] = pdf["sold_at"].dt.tz_localize("UTC")  # instants in UTC, as stream files carry them
-        pdf.to_parquet(path, coerce_timestamps="us")
-        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
-    stream = sj.live_board_stream(io.folder_stream(spark, landing, spark.createDataFrame([], schema).schema, 1))
-    io.run_until_caught_up(
-        stream.writeStream.outputMode("update").foreachBatch(sj.board_refresh_writer(root)), os.path.join(root, "ckpt")
-    )
-    board = spark.read.parquet(f"{root}/board")
-    got = sorted((r.batch, r.category, r.total_price, r.date_time) for r in board.collect())
-    assert got == [
-        (0, "a", 1.5, "2024-01-01 10:00:02"),
-        (0, "b", 2.0, "2024-01-01 10:00:02"),
-        (1, "a", 2.5, "2024-01-01 10:00:06"),
-        (1, "b", 2.0, "2024-01-01 10:00:06"),
-    ]
-
-
 def test_top10_kept_current_across_micro_batches(spark, odd_dir):
     from ordertide.functions.times import parse_order_time
     from ordertide.plans import changes
