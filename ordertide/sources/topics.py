@@ -84,6 +84,7 @@ def read_kafka(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", names)
         .option("kafka.isolation.level", "read_committed")
+        .option("includeHeaders", "true")
     )
     if starting_timestamp is not None:
         r = r.option("startingTimestamp", str(starting_timestamp))
@@ -107,10 +108,25 @@ def to_topic_records(
     return df.select(*cols)
 
 
+def with_seq_header(records: DataFrame) -> DataFrame:
+    """Topic records whose ``seq`` column has become a record header, where :func:`seq_header`
+    finds it after the topic; a topic itself has no such column."""
+    header = F.struct(F.lit("seq").alias("key"), F.encode(F.col("seq").cast("string"), "UTF-8").alias("value"))
+    return records.withColumn("headers", F.array(header)).drop("seq")
+
+
+def seq_header() -> Column:
+    """The ``seq`` of a record with headers, by which a reader drops records that were sent twice."""
+    seq = F.filter("headers", lambda header: header["key"] == "seq")
+    return F.get(seq, 0)["value"].cast("string").cast("long")
+
+
 def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Write topic records; a stream needs a checkpoint folder.  Spark's Kafka
     sink is at-least-once, so records should carry an id (``seq``) that readers
-    de-duplicate on."""
+    de-duplicate on; it is sent as a header."""
+    if "seq" in df.columns:
+        df = with_seq_header(df)
     if df.isStreaming:
         return (
             df.writeStream.format("kafka")

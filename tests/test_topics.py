@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from ordertide.plans import changes
 from ordertide.plans import topics as jobs
 from ordertide.sources import topics as tp
 from tests.oracle import assert_matches
@@ -96,3 +97,12 @@ def test_strict_parse_succeeds_on_well_formed_records(spark, odd_dir, duck_odd):
     records = spark.read.parquet(f"{odd_dir}/page_visits.parquet").join(keys, ["partition", "offset"])
     got = jobs.page_status(records, strict=True).collect()
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
+
+
+def test_seq_travels_in_a_record_header(spark, odd_dir):
+    published = changes.cdc_orders_to_topic(spark, odd_dir)
+    sent = tp.with_seq_header(published)
+    assert sent.columns == ["key", "value", "partition", "headers"]
+    assert sent.schema["headers"].dataType.simpleString() == "array<struct<key:string,value:binary>>"
+    read = sent.select(tp.seq_header().alias("seq"), "key").collect()
+    assert sorted(read) == sorted(published.select("seq", "key").collect())
