@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.plans import changes, order_log, sales, streams, topics
-from ordertide.streaming import board, carried, jobs as stream_jobs
+from ordertide.plans import changes, customers, order_log, sales, streams, topics
+from ordertide.streaming import board, carried, jobs as stream_jobs, orders
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,14 @@ JOBS: dict[str, Job] = {
             "release_first_bad_version", "charge_band_rank", "charge_band_position", "patient_catalog_export",
         ],
     ),
+    **_public_jobs(customers, ["customer_retention", "page_sessions", "product_affinity"]),
+    **_public_jobs(
+        orders,
+        [
+            "order_service_view", "order_unshipped_alerts_stream", "order_topic_latest3_stream",
+            "order_topic_sliding_customer_revenue_stream",
+        ],
+    ),
     **_public_jobs(board, ["live_sales_board_stream"]),
     **_public_jobs(carried, ["running_quantity_stream", "sensor_sliding_count_totals_stream"]),
     **_public_jobs(

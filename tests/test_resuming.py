@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.plans import changes, sales, streams
-from ordertide.streaming import board, carried
+from ordertide.streaming import board, carried, orders
 from ordertide.streaming import jobs as sj
 
 from .conftest import duck_for
@@ -23,6 +23,7 @@ JOBS = [
     (sj.word_frequency_over3_changelog_stream, "word_counts", streams.word_frequency_over3_changelog),
     (sj.cdc_orders_to_topic_stream, "order_changes", changes.cdc_orders_to_topic),
     (carried.sensor_sliding_count_totals_stream, "sensor_lines", streams.sensor_sliding_count_totals),
+    (orders.order_topic_sliding_customer_revenue_stream, "order_changes", changes.order_topic_sliding_customer_revenue),
 ]
 
 
@@ -96,3 +97,17 @@ def test_timer_publishes_without_new_sales(spark, tmp_path):
     more = sold.where("seq = 1").withColumn("price", F.lit(9.0))
     board.carrying_writer(root, board.TOTALS, board.replace_totals)(board.day_totals(more), 1)
     assert {(r.category, r.total_price, r.top_rank) for r in board.refresh(spark, root, second).collect()} == {("tea", 9.0, 1), ("ink", None, None)}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (orders.order_unshipped_alerts_stream, orders.ORDER_UNSHIPPED_ALERTS_SQL),
+    (orders.order_service_view, orders.ORDER_SERVICE_VIEW_SQL),
+], ids=["alerts", "view"])
+@pytest.mark.parametrize("source", ["sf_dir", "odd_dir"])
+def test_watched_orders_go_on(spark, request, tmp_path, job, sql, source):
+    path = request.getfixturevalue(source)
+    folder, add_rest = two_loads(spark, path, "order_changes", tmp_path)
+    run = uuid.uuid4().hex
+    job(spark, folder, run=run)
+    add_rest()
+    assert_matches(job(spark, folder, run=run), duck_for(path), sql)
