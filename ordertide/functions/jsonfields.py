@@ -30,9 +30,13 @@ def parse_value(text: Column) -> Column:
 
     The parser stops at the end of the first value.  So the text is read as the
     first of two elements: what follows it would hide or move the second."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")))
-    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(str(_END))) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    def first(pair: Column) -> Column:
+        whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(str(_END))) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # as the element of an array, the pair has a name, so the text is parsed only once
+    pairs = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END}]"))))
+    return F.get(F.transform(pairs, first), F.lit(0))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

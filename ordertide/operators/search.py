@@ -4,90 +4,41 @@
 values lie strictly below it.  ``position_lookup`` gives the 0-based position of
 a probe's exact value among the sorted lookup values, or -1.
 
-A small lookup table (tier floors, price bands) becomes one sorted array
-through a scalar subquery and every probe is looked up in it where it is, with
-no shuffle of the probes.  A lookup table above ``max_lookup`` values is
-handled exactly by sorting probes and values together and taking a
-skew-proof running count of the values.
+Each distinct probe value is ranked once: it is merged with the lookup values, and a
+running count over both says how many lie below.  The ranks are then joined back by
+value, so neither table has to be small and a very common value costs no more than others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.prefix import DEFAULT_ROWS_PER_BUCKET, running
+from ordertide.operators.prefix import DEFAULT_ROWS_PER_BUCKET, prefix_aggregate
 
-MAX_LOOKUP = 50_000
 
-
-def _sorted_values(values: DataFrame, value: str) -> Column:
-    present = values.where(F.col(value).isNotNull())
-    return present.agg(F.array_sort(F.collect_list(F.col(value).cast("double")))).scalar()
-
-
-def _merge_counts(
-    probes: DataFrame, probe: str, probe_key: str, values: DataFrame, value: str, rows_per_bucket: int
-) -> DataFrame:
-    merged = probes.where(F.col(probe).isNotNull()).select(
-        F.col(probe).cast("double").alias("_x"), F.lit(0).alias("_kind"), F.col(probe_key).alias("_pk")
-    ).unionByName(
-        values.where(F.col(value).isNotNull()).select(
-            F.col(value).cast("double").alias("_x"),
-            F.lit(1).alias("_kind"),
-            F.lit(None).cast(probes.schema[probe_key].dataType).alias("_pk"),
-        )
-    )
-    # Probes sort before equal values, so a value equal to the probe is not counted.
-    counted = running(
-        merged, {"_below": F.col("_kind").cast("long")}, ["_x", "_kind", "_pk"], rows_per_bucket=rows_per_bucket
-    )
-    return counted.where(F.col("_kind") == 0).select(
-        F.col("_pk").alias(probe_key), F.coalesce("_below", F.lit(0)).cast("int").alias("_below")
-    )
+def _with_ranks(probes: DataFrame, probe: str, values: DataFrame, value: str, rows_per_bucket: int) -> DataFrame:
+    """``probes`` with ``_below`` and ``_equal``: the lookup values below the probe and equal to it; null for a null probe."""
+    asked = probes.select(F.col(probe).cast("double").alias("_x"), F.lit(0).alias("_n"), F.lit(True).alias("_asked"))
+    known = values.select(F.col(value).cast("double").alias("_x"), F.lit(1).alias("_n"), F.lit(False).alias("_asked"))
+    merged = asked.unionByName(known).where(F.col("_x").isNotNull()).groupBy("_x").agg(F.sum("_n").alias("_equal"), F.max("_asked").alias("_asked"))
+    counted = prefix_aggregate(merged, "_equal", "_x", "_below", inclusive=False, rows_per_bucket=rows_per_bucket).where("_asked")
+    ranks = counted.select("_x", F.coalesce("_below", F.lit(0)).cast("int").alias("_below"), "_equal")
+    return probes.join(ranks, F.col(probe).cast("double") == F.col("_x"), "left")
 
 
 def insertion_rank(
-    probes: DataFrame,
-    probe: str,
-    probe_key: str,
-    values: DataFrame,
-    value: str,
-    out: str = "rank",
-    max_lookup: int = MAX_LOOKUP,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    probes: DataFrame, probe: str, values: DataFrame, value: str, out: str = "rank", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``out``: the number of ``values`` rows (repeats counted) strictly below
-    the probe; null for a null probe.  ``probe_key`` identifies a probe row."""
-    if values.count() <= max_lookup:
-        with_floors = probes.withColumn("_floors", _sorted_values(values, value))
-        below = F.size(F.filter("_floors", lambda x: x < F.col(probe))).cast("int")
-        return with_floors.withColumn(out, F.when(F.col(probe).isNotNull(), below)).drop("_floors")
-    counts = _merge_counts(probes, probe, probe_key, values, value, rows_per_bucket)
-    return probes.join(counts, probe_key, "left").withColumnRenamed("_below", out)
+    the probe; null for a null probe."""
+    return _with_ranks(probes, probe, values, value, rows_per_bucket).select(*probes.columns, F.col("_below").alias(out))
 
 
 def position_lookup(
-    probes: DataFrame,
-    probe: str,
-    probe_key: str,
-    values: DataFrame,
-    value: str,
-    out: str = "position",
-    max_lookup: int = MAX_LOOKUP,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    probes: DataFrame, probe: str, values: DataFrame, value: str, out: str = "position", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``out``: the index of the first value equal to the probe in the sorted
-    values (the number of values below it), or -1 when none is equal."""
-    if values.count() <= max_lookup:
-        with_floors = probes.withColumn("_floors", _sorted_values(values, value))
-        x = F.col(probe).cast("double")
-        below = F.size(F.filter("_floors", lambda v: v < x))
-        pos = F.when(F.array_contains("_floors", x), below).otherwise(F.lit(-1))
-        return with_floors.withColumn(out, F.when(F.col(probe).isNotNull(), pos.cast("int"))).drop("_floors")
-    counts = _merge_counts(probes, probe, probe_key, values, value, rows_per_bucket)
-    present = values.select(F.col(value).cast("double").alias("_eq")).where(F.col("_eq").isNotNull()).distinct()
-    hit = probes.join(counts, probe_key, "left")
-    hit = hit.join(present, F.col(probe).cast("double") == present["_eq"], "left")
-    pos = F.when(F.col("_eq").isNotNull(), F.col("_below")).otherwise(F.lit(-1))
-    return hit.select(*probes.columns, F.when(F.col(probe).isNotNull(), pos.cast("int")).alias(out))
+    values (the number of values below it), -1 when none is equal, or null for a null probe."""
+    position = F.when(F.col("_equal") > 0, F.col("_below")).when(F.col("_equal") == 0, -1)
+    return _with_ranks(probes, probe, values, value, rows_per_bucket).select(*probes.columns, position.alias(out))

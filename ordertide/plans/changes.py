@@ -37,7 +37,9 @@ def cdc_envelope_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_table_filter(spark: SparkSession, data_dir: str, tables=(cf.ORDER_TABLE,)) -> DataFrame:
     """Only the changes of the listed ``database.table`` names."""
-    return cf.live_changes(_raw(spark, data_dir), tables).select("seq", "database", "table_name")
+    # Whether there is a value is all that matters here, so no value goes through the shuffle.
+    marked = _raw(spark, data_dir).withColumn("value", F.when(F.col("value").isNotNull(), F.lit("")))
+    return cf.live_changes(marked.withColumn("captured_at", F.lit(None)), tables).select("seq", "database", "table_name")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,13 +233,13 @@ def _priced_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def charge_band_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's price tier: the number of tier floors strictly below its price."""
     sales, bands = _priced_sales(spark, data_dir)
-    return insertion_rank(sales, "price", "seq", bands, "floor_price", "band_rank")
+    return insertion_rank(sales, "price", bands, "floor_price", "band_rank")
 
 
 def charge_band_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each sale's exact price among the sorted tier floors, or -1."""
     sales, bands = _priced_sales(spark, data_dir)
-    return position_lookup(sales, "price", "seq", bands, "floor_price", "position")
+    return position_lookup(sales, "price", bands, "floor_price", "position")
 
 
 # ---------------------------------------------------------------- patient registry

@@ -90,13 +90,13 @@ def test_changelog_replays_to_final_state(spark, odd_dir):
     assert final == {(r.word, r.frequency) for r in jobs.word_frequency_over3(spark, odd_dir).collect()}
 
 
-@pytest.mark.parametrize("max_lookup", [0, 100])
-def test_band_searches_both_strategies(spark, max_lookup):
+@pytest.mark.parametrize("rows_per_bucket", [2, 100])
+def test_band_searches(spark, rows_per_bucket):
     values = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0, 4.0, 2.0]], "floor_price double")
     probes = spark.createDataFrame([(1, 0.0), (2, 3.0), (3, 9.0), (4, None), (5, 2.0), (6, 2.5)], "seq bigint, price double")
-    rank = insertion_rank(probes, "price", "seq", values, "floor_price", "r", max_lookup=max_lookup, rows_per_bucket=2)
+    rank = insertion_rank(probes, "price", values, "floor_price", "r", rows_per_bucket=rows_per_bucket)
     assert {r.seq: r.r for r in rank.collect()} == {1: 0, 2: 3, 3: 5, 4: None, 5: 1, 6: 3}
-    pos = position_lookup(probes, "price", "seq", values, "floor_price", "p", max_lookup=max_lookup, rows_per_bucket=2)
+    pos = position_lookup(probes, "price", values, "floor_price", "p", rows_per_bucket=rows_per_bucket)
     assert {r.seq: r.p for r in pos.collect()} == {1: -1, 2: 3, 3: -1, 4: None, 5: 1, 6: -1}
 
 
