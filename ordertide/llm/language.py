@@ -7,8 +7,12 @@ size is bounded by the number of languages; it goes to every task.  Scoring look
 up only the buckets that a text's n-grams fall into.
 
 Every text is read to its end, a piece at a time.  Case, digits, punctuation and
-white space tell nothing about a language, so only letters count, with a blank
-between words.
+white space tell nothing about a language, so only letters and their marks count, with
+a blank between words.
+
+Results for odd input: a text that is null or has no letter is ``und``; of equally likely
+languages the first by name is taken; repeated rows count as often as they come; a model
+learned from an empty table calls every text ``und``; columns of other names are kept.
 """
 
 from __future__ import annotations
@@ -30,12 +34,15 @@ PIECE = 1 << 16
 
 UNKNOWN = "und"
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 _MIX = np.uint32(0x9E3779B1)
 
 
 def buckets(text: str | None) -> Iterator[np.ndarray]:
     """The buckets of a text's n-grams, a piece at a time; nothing if it has no letter."""
     text = text or ""
+    if not _LETTER.search(text):  # marks alone are no language
+        return
     for at in range(0, len(text), PIECE):
         # pieces overlap, so that no n-gram is lost between them
         letters = _NOT_LETTERS.sub(" ", text[max(0, at - max(NGRAMS) + 1) : at + PIECE].lower())

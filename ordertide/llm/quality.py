@@ -53,17 +53,25 @@ def _repeated_windows(rows: DataFrame) -> DataFrame:
 
     A window is one number: its hash in the high bits and its place, for which a text of n words
     needs log n bits, in the low ones.  Once they are sorted, equal windows are neighbours.
+    In a long text different windows can share what is left of the hash, so those found are
+    sorted again, by their words.
     """
     place = F.length(F.bin(F.size("tokens")))
     hashed = F.transform("tokens", lambda word, i: F.call_function(
         "shiftleft", F.xxhash64(word, F.get("tokens", i + 1), F.get("tokens", i + 2)), F.col("bits")).bitwiseOR(i.cast("long")))
     sorted_windows = F.sort_array(F.slice(hashed, 1, F.greatest(F.size("tokens") - (WINDOW - 1), F.lit(0))))
-    rows = rows.withColumn("bits", place).withColumn("windows", sorted_windows).drop("tokens")
+    rows = rows.withColumn("bits", place).withColumn("windows", sorted_windows)
     high = lambda window: F.call_function("shiftrightunsigned", window, F.col("bits"))
     same = lambda window, i: high(window) == high(F.get("windows", i))
     repeated = F.filter("windows", lambda window, i: same(window, i + 1) | same(window, i - 1))
     low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-    return rows.withColumn("windows", F.sort_array(F.transform(repeated, lambda window: window.bitwiseAND(low)))).drop("bits")
+    rows = rows.withColumn("windows", F.transform(repeated, lambda window: window.bitwiseAND(low).cast("int")))
+
+    in_full = lambda at: F.struct(F.slice("tokens", at + 1, WINDOW).alias("words"), at.alias("at"))
+    rows = rows.withColumn("windows", F.sort_array(F.transform("windows", in_full))).drop("tokens", "bits")
+    same = lambda window, i: F.coalesce(window["words"] == F.get("windows", i)["words"], F.lit(False))
+    repeated = F.filter("windows", lambda window, i: same(window, i + 1) | same(window, i - 1))
+    return rows.withColumn("windows", F.sort_array(F.transform(repeated, lambda window: window["at"])))
 
 
 def _count(text: Column, characters: str) -> Column:

@@ -15,10 +15,10 @@ def model(spark):
 
 
 def test_predicts_and_marks_texts_without_letters(spark, model):
-    texts = ["The dog and the cat", "DAS HAUS UND DER HUND", None, "", " 123 !?\n", "the " * 60_000]
+    texts = ["The dog and the cat", "DAS HAUS UND DER HUND", None, "", " 123 !?\n", "the " * 60_000, "\u0301\u0300 \u0308"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, score int")
     out = {r.doc_id: r.prediction for r in identify(docs, model).collect()}
-    assert [out[i].language for i in range(6)] == ["en", "de", "und", "und", "und", "en"]
+    assert [out[i].language for i in range(7)] == ["en", "de", "und", "und", "und", "en", "und"]
     assert all(0 <= p.score <= 1 for p in out.values())
 
 

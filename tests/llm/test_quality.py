@@ -26,6 +26,13 @@ def test_measurements_equal_their_definition(spark):
     assert quality.ledger(docs.limit(0)).count() == 0
 
 
+def test_no_window_of_a_very_long_text_is_taken_for_another(spark):
+    # All words differ, but for three at the end that stand at the beginning as well.
+    text = " ".join(map(str, range(4_000_000))) + " 0 1 2"
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert quality.measure(rows).first().n_repeat_words == 6
+
+
 def test_bits_policies_and_ablations(spark):
     good = " ".join(f"word{i}" for i in range(60))
     texts = [good, good.upper(), good.replace(" ", " # "), "short", "AB! " * 60, None]
