@@ -8,8 +8,8 @@ merging runs on distinct words:
 1. The words that most documents have are counted: ``COMMON_WORDS`` at most,
    however large the corpus.
 2. Higher-order functions fold the ranked merges over the bytes of each of these
-   words.  The ranks are a literal in the plan, so its size is bounded by the
-   tokenizer's vocabulary.  Every task gets the ids of the common words.
+   words.  The ranks are a row that is joined to lists of words, so its size is
+   bounded by the tokenizer's vocabulary.  Every task gets the ids of the common words.
 3. Spark splits the texts, and Arrow turns each block of documents into its
    distinct words.  The few that aren't common are merged where they are, with a
    heap: they are nearly as many as there are new words in a corpus, and the fold
@@ -35,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.expressions import let
@@ -81,8 +81,8 @@ LONG_WORD = 64
 #: Words whose ids every task holds, about 50 bytes each.
 COMMON_WORDS = 300_000
 
-#: Common words that one task merges at a time.
-WORDS_PER_TASK = 10_000
+#: Common words that one task merges at a time, and those in a row.
+WORDS_PER_TASK, WORDS_PER_ROW = 10_000, 1_000
 
 #: Stands around each piece of a word; no byte is written as this character.
 BAR = "\u0100"
@@ -95,28 +95,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
 
-def _rank_literal(ranks: dict[bytes, int], size: int) -> Column:
-    """The ranks as one literal: small maps from a token (a character per byte) to its
-    rank, chosen by the token's checksum, as Spark finds a key in a map by scanning it."""
+def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
+    """The ranks in one row: small maps from a token (a character per byte) to its rank,
+    chosen by the token's checksum, as Spark finds a key in a map by scanning it.
+
+    As a literal they would stand in each description of a plan, megabytes long, and
+    Spark's driver keeps the descriptions of past queries.
+    """
+    size = 2 * len(ranks) + 1
     buckets: list[dict[str, int]] = [{} for _ in range(size)]
     for token, rank in ranks.items():
         text = token.decode("latin-1")
         buckets[zlib.crc32(text.encode()) % size][text] = rank
-    return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string,int>>")
+    return cut_lineage(spark.createDataFrame([(buckets,)], "ranks array<map<string,int>>", verifySchema=False).coalesce(1))
 
 
-def merged(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of each word in an array; null for words of over ``LONG_WORD`` bytes.
+def merged(words: Column, ranks: Column) -> Column:
+    """Token ids of each word in an array, by the ``ranks`` of a ``rank_table``; null for words of over ``LONG_WORD`` bytes.
 
     The state of the fold is the word, a character per byte, with bars around
     each piece.  A step joins the first pair of the lowest rank, and the same
     pair wherever else it stands.
     """
-    size = 2 * len(ranks) + 1
-
     def encode(word: Column, table: Column) -> Column:
         def rank(piece: Column) -> Column:
-            return F.element_at(F.get(table, F.crc32(piece.cast("binary")) % size), piece)
+            return F.element_at(F.get(table, F.crc32(piece.cast("binary")) % F.size(table)), piece)
 
         def pieces(state: Column) -> Column:
             return F.split(F.btrim(F.replace(state, F.lit(BAR + BAR), F.lit(BAR)), F.lit(BAR)), BAR)
@@ -142,7 +145,7 @@ def merged(words: Column, ranks: dict[bytes, int]) -> Column:
         return F.when(whole.isNotNull(), F.array(whole)).when(F.length(word) <= LONG_WORD, folded)
 
     as_bytes = lambda word: F.decode(word.cast("binary"), "ISO-8859-1")
-    return let(_rank_literal(ranks, size), lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
+    return let(ranks, lambda table: F.transform(words, lambda w: encode(as_bytes(w), table)))
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -178,9 +181,12 @@ def common_words(words: DataFrame, ranks: dict[bytes, int], most: int = COMMON_W
     larger = Window.orderBy(F.desc("count"))
     steps = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(larger))
     least, number = steps.where(F.col("so_far") <= most).agg(F.min("count"), F.max("so_far")).first()
-    # written first, so that the plan with the ranks in it is a single stage, made once
-    common = cut_lineage(counts.where(F.col("count") >= F.lit(least)).select("word").repartition(1 + (number or 0) // WORDS_PER_TASK))
-    found = common.select("word", merged(F.array("word"), ranks)[0].alias("tokens")).toArrow()
+    tasks, rows = (1 + (number or 0) // size for size in (WORDS_PER_TASK, WORDS_PER_ROW))
+    lists = counts.where(F.col("count") >= F.lit(least)).groupBy(F.xxhash64("word") % rows).agg(F.collect_list("word").alias("word"))
+    # written first, so that the lists are dealt out to as many tasks as they need
+    lists = cut_lineage(lists.select("word").repartition(tasks))
+    found = lists.crossJoin(rank_table(words.sparkSession, ranks)).select("word", merged(F.col("word"), F.col("ranks")).alias("tokens")).toArrow()
+    found = pa.table({name: found[name].combine_chunks().flatten() for name in found.column_names})
     return found.filter(found["tokens"].is_valid())
 
 

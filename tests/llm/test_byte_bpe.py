@@ -60,3 +60,9 @@ def test_common_words_are_those_of_most_rows(spark, ranks, most):
 
 def test_empty_table(spark, ranks):
     assert byte_bpe.encode(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
+
+
+def test_no_plan_describes_the_ranks(spark, ranks, capsys):
+    lists = spark.createDataFrame([(["the cat", "x" * 100],)], "words array<string>").crossJoin(byte_bpe.rank_table(spark, ranks))
+    lists.select(byte_bpe.merged(lists.words, lists.ranks)).explain("extended")
+    assert 0 < len(capsys.readouterr().out) < 50_000
