@@ -6,7 +6,7 @@ from ordertide.jobs import JOBS
 
 
 def test_job_registry_is_complete():
-    assert len(JOBS) == 67
+    assert len(JOBS) == 74
     assert all(callable(f) for f in JOBS.values())
 
 
